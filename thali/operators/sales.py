@@ -56,7 +56,7 @@ def merge_by(partials: DataFrame, keys: Sequence) -> DataFrame:
 
 
 def sales_through(orders: DataFrame, fact_key: str, mapping: DataFrame, map_key: str,
-                  group: Sequence[str], extra_keys: Sequence[str] = ()) -> DataFrame:
+                  group: Sequence[str], extra_keys: Sequence = ()) -> DataFrame:
     """Measures grouped by attributes of a dimension, aggregating the fact by id first.
 
     ``mapping`` maps ``map_key`` to the ``group`` columns (one row per key).
@@ -65,7 +65,8 @@ def sales_through(orders: DataFrame, fact_key: str, mapping: DataFrame, map_key:
     """
     per_key = measures_by(orders.where(F.col(fact_key).isNotNull()),
                           [F.col(fact_key).alias(map_key), *extra_keys])
-    return merge_by(per_key.join(mapping, map_key), [*group, *extra_keys])
+    extra_names = [c for c in per_key.columns if c != map_key and c not in PARTIALS]
+    return merge_by(per_key.join(mapping, map_key), [*group, *extra_names])
 
 
 def mean(total: str = "revenue", count: str = "n_price") -> Column:

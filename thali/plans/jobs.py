@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thali.operators.current import current_orders
+from thali.plans import analyses as A
+from thali.plans import eda as E
 from thali.plans import sql_reports as R
 from thali.sources.star import Star, load_star
 
@@ -76,3 +78,177 @@ def top_cities(spark: SparkSession, star_dir: str) -> DataFrame:
 def city_leaders(spark: SparkSession, star_dir: str) -> DataFrame:
     star, orders = _star(spark, star_dir)
     return R.city_leaders(orders, star.dim_locations, star.dim_restaurants)
+
+
+# Exploratory analyses ------------------------------------------------------
+
+
+def restaurant_sales_top(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.restaurant_sales_top(orders, star.dim_restaurants)
+
+
+def dish_sales(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.dish_sales(orders, star.dim_dish)
+
+
+def dish_sales_top(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.dish_sales_top(orders, star.dim_dish)
+
+
+def category_sales_top(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.category_sales_top(orders, star.dim_dish)
+
+
+def monthly_sales(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.monthly_sales(orders, star.dim_date)
+
+
+def weekend_sales(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.weekend_sales(orders, star.dim_date)
+
+
+def weekday_order_share(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.weekday_order_share(orders, star.dim_date)
+
+
+def city_sales_top_revenue(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.city_sales_top_revenue(orders, star.dim_locations)
+
+
+def city_sales_top_aov(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.city_sales_top_aov(orders, star.dim_locations)
+
+
+def order_value_distribution(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.order_value_distribution(orders)
+
+
+def iqr_outlier_rows(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.iqr_outlier_rows(orders)
+
+
+def iqr_outlier_summary(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.iqr_outlier_summary(orders)
+
+
+def threshold_share(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.threshold_share(orders)
+
+
+def price_by_rating_band(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.price_by_rating_band(orders)
+
+
+def price_rating_correlation(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.price_rating_correlation(orders)
+
+
+def city_locality_counts(spark: SparkSession, star_dir: str) -> DataFrame:
+    return E.city_locality_counts(load_star(spark, star_dir).dim_locations)
+
+
+def drop_low_price_orders(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.drop_low_price_orders(orders)
+
+
+def price_quantiles(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.price_quantiles(orders)
+
+
+# Further analyses ----------------------------------------------------------
+
+def restaurant_scorecard(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.restaurant_scorecard(orders, star.dim_restaurants)
+
+
+def city_monthly_growth(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.city_monthly_growth(orders, star.dim_locations, star.dim_date)
+
+
+def category_monthly_trend(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.category_monthly_trend(orders, star.dim_dish, star.dim_date)
+
+
+def state_city_rollup(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.state_city_rollup(orders, star.dim_locations)
+
+
+def restaurant_rank_in_city(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.restaurant_rank_in_city(orders, star.dim_locations, star.dim_restaurants)
+
+
+def category_price_outliers(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.category_price_outliers(orders, star.dim_dish)
+
+
+def restaurant_monthly_growth(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.restaurant_monthly_growth(orders, star.dim_restaurants, star.dim_date)
+
+
+def top_dishes_per_category(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.top_dishes_per_category(orders, star.dim_dish)
+
+
+def city_weekend_comparison(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.city_weekend_comparison(orders, star.dim_locations, star.dim_date)
+
+
+def price_band_by_city(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.price_band_by_city(orders, star.dim_locations)
+
+
+def rating_band_by_month(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.rating_band_by_month(orders, star.dim_date)
+
+
+def restaurant_high_value_orders(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.restaurant_high_value_orders(orders, star.dim_restaurants)
+
+
+def dish_price_dispersion(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.dish_price_dispersion(orders, star.dim_dish)
+
+
+def category_city_mix(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.category_city_mix(orders, star.dim_dish, star.dim_locations)
+
+
+def low_price_orders_by_restaurant(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.low_price_orders_by_restaurant(orders, star.dim_restaurants)
+
+
+def weekday_monthly_matrix(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.weekday_monthly_matrix(orders, star.dim_date)
