@@ -55,3 +55,20 @@ def canonical_names(dim_restaurants: DataFrame) -> DataFrame:
                    F.count(F.lit(1)).alias("group_size")))
     return (folded.join(groups, folded["_fold"].eqNullSafe(groups["_fold"]), "left")
             .select("restaurant_id", "restaurant_name", "canonical_name", "group_size"))
+
+
+def name_clusters(dim_restaurants: DataFrame) -> DataFrame:
+    """Restaurant ids grouped by a name key insensitive to case, accents, punctuation and spacing.
+
+    ``restaurant_id, name_key, cluster_id, cluster_size``: the cluster id is the
+    smallest id sharing the key. A NULL or empty key forms a cluster of its own.
+    """
+    from thali.functions.names import match_key
+
+    keyed = dim_restaurants.select("restaurant_id", match_key("restaurant_name").alias("name_key"))
+    clusters = (keyed.where(F.col("name_key").isNotNull()).groupBy("name_key")
+                .agg(F.min("restaurant_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")))
+    return (keyed.join(clusters, "name_key", "left")
+            .select("restaurant_id", "name_key",
+                    F.coalesce(F.col("cluster_id"), F.col("restaurant_id")).alias("cluster_id"),
+                    F.coalesce(F.col("cluster_size"), F.lit(1)).cast("long").alias("cluster_size")))

@@ -8,9 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thali.operators import history as H
+from thali.operators import profiling as P
+from thali.operators import quality as Q
 from thali.operators.current import current_orders
+from thali.operators.dates import enrich_dates
+from thali.operators.labels import canonical_names, name_clusters
 from thali.plans import analyses as A
 from thali.plans import eda as E
+from thali.plans import order_reports as O
 from thali.plans import sql_reports as R
 from thali.sources.star import Star, load_star
 
@@ -252,3 +258,118 @@ def low_price_orders_by_restaurant(spark: SparkSession, star_dir: str) -> DataFr
 def weekday_monthly_matrix(spark: SparkSession, star_dir: str) -> DataFrame:
     star, orders = _star(spark, star_dir)
     return A.weekday_monthly_matrix(orders, star.dim_date)
+
+
+# Landed rows, profiles and data quality ------------------------------------
+
+def profile_shape(spark: SparkSession, star_dir: str) -> DataFrame:
+    return P.profile_shape(load_star(spark, star_dir).tables())
+
+
+def profile_columns(spark: SparkSession, star_dir: str) -> DataFrame:
+    return P.profile_columns(load_star(spark, star_dir).tables())
+
+
+def profile_nulls(spark: SparkSession, star_dir: str) -> DataFrame:
+    return P.profile_nulls(load_star(spark, star_dir).tables())
+
+
+def profile_duplicates(spark: SparkSession, star_dir: str) -> DataFrame:
+    return P.profile_duplicates(load_star(spark, star_dir).tables())
+
+
+def profile_describe(spark: SparkSession, star_dir: str) -> DataFrame:
+    return P.profile_describe(load_star(spark, star_dir).tables())
+
+
+def order_id_value_counts(spark: SparkSession, star_dir: str) -> DataFrame:
+    return H.order_id_value_counts(load_star(spark, star_dir).fact_orders)
+
+
+def row_value_counts(spark: SparkSession, star_dir: str) -> DataFrame:
+    return H.row_value_counts(load_star(spark, star_dir).fact_orders)
+
+
+def head_rows(spark: SparkSession, star_dir: str) -> DataFrame:
+    return H.head_rows(load_star(spark, star_dir).fact_orders)
+
+
+def order_dedup_report(spark: SparkSession, star_dir: str) -> DataFrame:
+    return H.order_dedup_report(load_star(spark, star_dir).fact_orders)
+
+
+def corrections_audit(spark: SparkSession, star_dir: str) -> DataFrame:
+    return H.corrections_audit(load_star(spark, star_dir).fact_orders)
+
+
+def late_arrival_report(spark: SparkSession, star_dir: str) -> DataFrame:
+    star = load_star(spark, star_dir)
+    return H.late_arrival_report(star.fact_orders, star.dim_date)
+
+
+def orphan_key_report(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return Q.orphan_key_report(orders, star)
+
+
+def validation_quarantine(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return Q.split_valid(orders, star)[1]
+
+
+def current_orders_table(spark: SparkSession, star_dir: str) -> DataFrame:
+    return current_orders(load_star(spark, star_dir).fact_orders)
+
+
+def restaurant_canonical_names(spark: SparkSession, star_dir: str) -> DataFrame:
+    return canonical_names(load_star(spark, star_dir).dim_restaurants)
+
+
+def restaurant_name_clusters(spark: SparkSession, star_dir: str) -> DataFrame:
+    return name_clusters(load_star(spark, star_dir).dim_restaurants)
+
+
+def date_dimension_enrich(spark: SparkSession, star_dir: str) -> DataFrame:
+    return enrich_dates(load_star(spark, star_dir).dim_date)
+
+
+def star_denormalize(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return O.star_denormalize(orders, star.dim_date, star.dim_locations, star.dim_restaurants, star.dim_dish)
+
+
+# Approximations and fits ---------------------------------------------------
+
+def approx_price_quantiles(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return O.approx_price_quantiles(orders)
+
+
+def approx_distinct_dishes_per_city(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return O.approx_distinct_dishes_per_city(orders, star.dim_locations)
+
+
+def approx_top_restaurants(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return O.approx_top_restaurants(orders)
+
+
+def approx_median_price_per_city(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return O.approx_median_price_per_city(orders, star.dim_locations)
+
+
+def price_rating_regression(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return O.price_rating_regression(orders)
+
+
+def monthly_revenue_trend_fit(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return O.monthly_revenue_trend_fit(orders, star.dim_date)
+
+
+def restaurant_kmeans_segments(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return O.restaurant_kmeans_segments(orders, star.dim_restaurants)
