@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thali.functions.rounding import round_ratio
 from thali.operators.dates import date_lookup
 
 MICROS_PER_DAY = 86_400_000_000
@@ -81,3 +82,19 @@ def late_arrival_report(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     return dated.groupBy(lag.alias("lag_days")).agg(
         F.count(F.lit(1)).alias("n_orders"), F.count_if(F.col("n_versions") > 1).alias("n_corrected"),
         F.sum("n_rows").cast("long").alias("n_rows"))
+
+
+def correction_rate_by_day(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per order day: orders, orders that landed in more than one version, and their share.
+
+    An order's day is that of its current version; exact repeats of a row are
+    not corrections. Watches the quality of the landing feed over time.
+    """
+    per_order = versions(fact).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_versions"), F.max_by("date_id", "ingested_at").alias("date_id"))
+    dated = per_order.where(F.col("date_id").isNotNull()).join(
+        date_lookup(dim_date).select("date_id", "order_date"), "date_id")
+    g = dated.groupBy("order_date").agg(F.count(F.lit(1)).alias("n_orders"),
+                                        F.count_if(F.col("n_versions") > 1).alias("n_corrected"))
+    return g.select("order_date", "n_orders", "n_corrected",
+                    round_ratio(F.col("n_corrected") * 100, "n_orders", 2, num_scale=0).alias("pct_corrected"))

@@ -249,3 +249,59 @@ def weekday_monthly_matrix(orders: DataFrame, dim_date: DataFrame) -> DataFrame:
         F.sum("n_price").alias("n_price"), F.count_distinct("order_date").alias("n_days"))
     return g.select("year", "month", "day_of_week", F.col("n_orders").alias("total_orders"),
                     F.col("revenue").cast(MONEY).alias("total_revenue"), mean_2dp().alias("aov"), "n_days")
+
+
+def city_rating_distribution(orders: DataFrame, dim_locations: DataFrame) -> DataFrame:
+    """Half-star rating bands per canonical city: orders, mean price and share of the city's orders.
+
+    Orders without a rating form their own band (NULL), so the shares of a
+    city add up to 100.
+    """
+    per = measures_by(orders.where(F.col("location_id").isNotNull()),
+                      ["location_id", half_star_band("rating").alias("rating_band")])
+    cities = location_labels(dim_locations).select("location_id", "city")
+    g = merge_by(per.join(cities, "location_id"), ["city", "rating_band"])
+    g = g.withColumn("_city", F.sum("n_orders").over(Window.partitionBy("city")))
+    return g.select("city", "rating_band", F.col("n_orders").alias("order_counts"),
+                    mean_2dp().alias("avg_price"), share_2dp("n_orders", "_city").alias("pct_orders"))
+
+
+def category_price_bands(orders: DataFrame, dim_dish: DataFrame) -> DataFrame:
+    """Orders, revenue and share of the category's orders per menu category and price band.
+
+    Shows which categories carry the premium bands. Orders are first summed per
+    dish and band on the fact side, so the dish join moves one row per pair.
+    """
+    per = measures_by(orders.where(F.col("food_id").isNotNull()),
+                      ["food_id", price_band("price").alias("price_band")])
+    cats = dim_dish.where(F.col("category").isNotNull()).select(F.col("dish_id").alias("food_id"), "category")
+    g = merge_by(per.join(cats, "food_id"), ["category", "price_band"])
+    g = g.withColumn("_category", F.sum("n_orders").over(Window.partitionBy("category")))
+    return g.select("category", "price_band", F.col("n_orders").alias("order_counts"),
+                    F.col("revenue").cast(MONEY).alias("band_revenue"),
+                    share_2dp("n_orders", "_category").alias("pct_orders"))
+
+
+def restaurant_retention_by_month(orders: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per calendar month: restaurants with orders, how many also have orders the next month, and the share.
+
+    Restaurants are counted by id. For the last month with orders the next
+    month is not observed, so its retained count and share are NULL rather
+    than zero. Work is one aggregate to (restaurant, month) pairs, which stays
+    far smaller than the fact, and an equi-join of those pairs with themselves
+    shifted by one month.
+    """
+    months = date_lookup(dim_date).select("date_id", (F.col("year") * 12 + F.col("month") - 1).alias("mi"))
+    active = (orders.where(F.col("restaurant_id").isNotNull()).join(months, "date_id")
+              .select("restaurant_id", "mi").distinct())
+    later = active.select("restaurant_id", (F.col("mi") - 1).alias("mi"), F.lit(True).alias("_next"))
+    flagged = active.join(later, ["restaurant_id", "mi"], "left")
+    per_month = flagged.groupBy("mi").agg(F.count(F.lit(1)).alias("active_restaurants"),
+                                          F.count_if(F.col("_next")).alias("_retained"))
+    observed = per_month.select((F.col("mi") - 1).alias("mi"), F.lit(True).alias("_has_next"))
+    out = per_month.join(observed, "mi", "left")  # both sides hold one row per month
+    retained = F.when(F.col("_has_next"), F.col("_retained"))
+    return out.select(
+        (F.floor(F.col("mi") / 12)).cast("int").alias("year"), (F.col("mi") % 12 + 1).cast("int").alias("month"),
+        "active_restaurants", retained.alias("retained_next_month"),
+        F.when(F.col("_has_next"), share_2dp("_retained", "active_restaurants")).alias("retention_pct"))

@@ -373,3 +373,23 @@ def monthly_revenue_trend_fit(spark: SparkSession, star_dir: str) -> DataFrame:
 def restaurant_kmeans_segments(spark: SparkSession, star_dir: str) -> DataFrame:
     star, orders = _star(spark, star_dir)
     return O.restaurant_kmeans_segments(orders, star.dim_restaurants)
+
+
+def city_rating_distribution(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.city_rating_distribution(orders, star.dim_locations)
+
+
+def category_price_bands(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.category_price_bands(orders, star.dim_dish)
+
+
+def restaurant_retention_by_month(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.restaurant_retention_by_month(orders, star.dim_date)
+
+
+def correction_rate_by_day(spark: SparkSession, star_dir: str) -> DataFrame:
+    star = load_star(spark, star_dir)
+    return H.correction_rate_by_day(star.fact_orders, star.dim_date)
