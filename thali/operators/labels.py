@@ -36,11 +36,19 @@ def restaurant_labels(dim_restaurants: DataFrame) -> DataFrame:
     return label_map(dim_restaurants, "restaurant_id", "restaurant_name")
 
 
+def city_labels(dim_locations: DataFrame) -> DataFrame:
+    """``location_id -> city`` (canonical), for reports that never show the state."""
+    return label_map(dim_locations, "location_id", "city")
+
+
+def state_labels(dim_locations: DataFrame) -> DataFrame:
+    """``location_id -> state`` (canonical), for reports by state alone."""
+    return label_map(dim_locations, "location_id", "state")
+
+
 def location_labels(dim_locations: DataFrame) -> DataFrame:
     """``location_id -> state, city`` with both names canonical, each folded on its own."""
-    cities = label_map(dim_locations, "location_id", "city")
-    states = label_map(dim_locations, "location_id", "state")
-    return cities.join(states, "location_id")
+    return city_labels(dim_locations).join(state_labels(dim_locations), "location_id")
 
 
 def canonical_names(dim_restaurants: DataFrame) -> DataFrame:

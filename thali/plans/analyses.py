@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thali.functions.bands import half_star_band, price_band
 from thali.functions.rounding import percent, round_money, round_ratio
 from thali.operators.dates import date_lookup
-from thali.operators.labels import location_labels, restaurant_labels
+from thali.operators.labels import city_labels, location_labels, restaurant_labels
 from thali.operators.quantiles import descending_rank, quantiles_from_ranked, rank_values
 from thali.operators.sales import (avg_rating_2dp, growth_2dp, mean_2dp, measures_by, merge_by,
                                    previous_present, sales_through, share_2dp)
@@ -56,7 +56,7 @@ def _monthly_growth_by(orders: DataFrame, fact_key: str, mapping: DataFrame, lab
 
 def city_monthly_growth(orders: DataFrame, dim_locations: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Monthly orders and revenue per canonical city with growth inside each city."""
-    cities = location_labels(dim_locations).select("location_id", "city")
+    cities = city_labels(dim_locations)
     return _monthly_growth_by(orders, "location_id", cities, "city", dim_date)
 
 
@@ -123,7 +123,7 @@ def city_weekend_comparison(orders: DataFrame, dim_locations: DataFrame, dim_dat
     """Weekday against weekend orders and revenue per canonical city, with the weekend share."""
     per = measures_by(orders.where(F.col("location_id").isNotNull() & F.col("date_id").isNotNull()),
                       ["location_id", "date_id"])
-    cities = location_labels(dim_locations).select("location_id", "city")
+    cities = city_labels(dim_locations)
     joined = per.join(cities, "location_id").join(date_lookup(dim_date), "date_id")
     wk = F.col("is_weekend")
     zero = F.lit(0).cast(MONEY)
@@ -156,7 +156,7 @@ def price_band_by_city(orders: DataFrame, dim_locations: DataFrame) -> DataFrame
     """Orders, revenue and share of the city's orders per price band and canonical city."""
     per = measures_by(orders.where(F.col("location_id").isNotNull()),
                       ["location_id", price_band("price").alias("price_band")])
-    cities = location_labels(dim_locations).select("location_id", "city")
+    cities = city_labels(dim_locations)
     g = merge_by(per.join(cities, "location_id"), ["city", "price_band"])
     g = g.withColumn("_city", F.sum("n_orders").over(Window.partitionBy("city")))
     return g.select("city", "price_band", F.col("n_orders").alias("order_counts"),
@@ -220,7 +220,7 @@ def category_city_mix(orders: DataFrame, dim_dish: DataFrame, dim_locations: Dat
     """Share of each canonical city's orders falling in each menu category (NULL category kept)."""
     per = measures_by(orders.where(F.col("location_id").isNotNull() & F.col("food_id").isNotNull()),
                       ["location_id", "food_id"])
-    cities = location_labels(dim_locations).select("location_id", "city")
+    cities = city_labels(dim_locations)
     cats = dim_dish.select(F.col("dish_id").alias("food_id"), "category")
     g = merge_by(per.join(cities, "location_id").join(cats, "food_id"), ["city", "category"])
     g = g.withColumn("_city", F.sum("n_orders").over(Window.partitionBy("city")))
@@ -259,7 +259,7 @@ def city_rating_distribution(orders: DataFrame, dim_locations: DataFrame) -> Dat
     """
     per = measures_by(orders.where(F.col("location_id").isNotNull()),
                       ["location_id", half_star_band("rating").alias("rating_band")])
-    cities = location_labels(dim_locations).select("location_id", "city")
+    cities = city_labels(dim_locations)
     g = merge_by(per.join(cities, "location_id"), ["city", "rating_band"])
     g = g.withColumn("_city", F.sum("n_orders").over(Window.partitionBy("city")))
     return g.select("city", "rating_band", F.col("n_orders").alias("order_counts"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from thali.functions.bands import PRICE_BAND_EDGES, PRICE_BAND_LABELS, half_star_band, price_band
 from thali.functions.rounding import round_money, round_ratio
 from thali.operators.dates import date_lookup
-from thali.operators.labels import location_labels, restaurant_labels
+from thali.operators.labels import city_labels, location_labels, restaurant_labels, state_labels
 from thali.operators.persist import materialize
 from thali.operators.quantiles import exact_quantiles
 from thali.operators.sales import (avg_rating_2dp, mean_2dp, measures_by, merge_by,
@@ -96,10 +96,15 @@ def classify_quadrants(groups: DataFrame, revenue: str, orders: str) -> DataFram
     the medians and the classification read the same rows.
     """
     groups = materialize(groups)
-    med_r = exact_quantiles(groups, revenue, [0.5], ["med_revenue"]).select("med_revenue")
-    med_o = exact_quantiles(groups, orders, [0.5], ["med_orders"]).select("med_orders")
-    # Each median is one row, so the cross join only widens every group row.
-    medians = F.broadcast(med_r.crossJoin(med_o))
+    # Both measures stacked into one long table, so a single distributed ranking finds both medians.
+    stacked = groups.select(F.inline(F.array(
+        F.struct(F.lit("revenue").alias("measure"), F.col(revenue).cast("double").alias("value")),
+        F.struct(F.lit("orders").alias("measure"), F.col(orders).cast("double").alias("value")))))
+    med = exact_quantiles(stacked, "value", [0.5], ["median"], by=["measure"])
+    # One row holding both medians, so the cross join only widens every group row.
+    medians = F.broadcast(med.agg(
+        F.max(F.when(F.col("measure") == "revenue", F.col("median"))).alias("med_revenue"),
+        F.max(F.when(F.col("measure") == "orders", F.col("median"))).alias("med_orders")))
     r, o = F.col(revenue), F.col(orders)
     mr, mo = F.col("med_revenue"), F.col("med_orders")
     quadrant = (F.when((r >= mr) & (o >= mo), "Star")
@@ -159,7 +164,7 @@ def weekend_comparison(orders: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def state_ranking(orders: DataFrame, dim_locations: DataFrame) -> DataFrame:
     """All states numbered 1..n by revenue (rounded to units) descending, ties by name."""
-    s = sales_through(orders, "location_id", location_labels(dim_locations), "location_id", ["state"])
+    s = sales_through(orders, "location_id", state_labels(dim_locations), "location_id", ["state"])
     s = s.select("state", F.col("n_orders").alias("total_orders"),
                  revenue_rounded(0).alias("total_revenue"), mean_2dp().alias("aov_state_wise"))
     # States are a fixed administrative list: numbering them in one task is cheap.
@@ -188,7 +193,7 @@ def city_restaurant_sales(orders: DataFrame, dim_locations: DataFrame,
     pairs = measures_by(orders.where(F.col("location_id").isNotNull()
                                      & F.col("restaurant_id").isNotNull()),
                         ["location_id", "restaurant_id"])
-    cities = location_labels(dim_locations).select("location_id", "city")
+    cities = city_labels(dim_locations)
     joined = pairs.join(cities, "location_id").join(restaurant_labels(dim_restaurants), "restaurant_id")
     return merge_by(joined, ["city", "restaurant_name"])
 
