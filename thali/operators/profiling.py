@@ -94,21 +94,26 @@ def profile_describe(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of every numeric column.
 
     All numeric columns of all tables are stacked into one long table keyed by
-    (table, column), so one distributed ranking serves every quartile.
+    a small integer per (table, column), so one distributed ranking serves
+    every quartile and the shuffles move an integer key, not two strings. The
+    names are attached at the end from a lookup with one row per column.
     """
-    longs = []
+    longs, names = [], []
     for name, df in tables.items():
-        fields = [f for f in df.schema.fields if _numeric(f)]
-        if not fields:
-            continue
-        cells = F.array(*[F.struct(F.lit(f.name).alias("column"),
-                                   F.col(f"`{f.name}`").cast("double").alias("value")) for f in fields])
-        longs.append(df.select(F.lit(name).alias("table"), F.inline(cells)))
+        cells = []
+        for f in df.schema.fields:
+            if _numeric(f):
+                cells.append(F.struct(F.lit(len(names)).alias("_g"), F.col(f"`{f.name}`").cast("double").alias("value")))
+                names.append((len(names), name, f.name))
+        if cells:
+            longs.append(df.select(F.inline(F.array(*cells))))
     values = _union(longs)
-    moments = values.groupBy("table", "column").agg(
+    moments = values.groupBy("_g").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    q = quantiles_from_ranked(rank_values(values, "value", ["table", "column"]), "value",
-                              [0.25, 0.5, 0.75], ["p25", "p50", "p75"], ["table", "column"]).drop("n")
-    return moments.join(q, ["table", "column"], "left").select(
+    q = quantiles_from_ranked(rank_values(values, "value", ["_g"]), "value",
+                              [0.25, 0.5, 0.75], ["p25", "p50", "p75"], ["_g"]).drop("n")
+    # One row per numeric column of the schema: bounded by the schemas, not the data.
+    lookup = F.broadcast(values.sparkSession.createDataFrame(names, "_g int, table string, column string"))
+    return moments.join(q, "_g", "left").join(lookup, "_g").select(
         "table", "column", "n", "mean", "std", "min", "p25", "p50", "p75", "max")
