@@ -305,3 +305,28 @@ def restaurant_retention_by_month(orders: DataFrame, dim_date: DataFrame) -> Dat
         (F.floor(F.col("mi") / 12)).cast("int").alias("year"), (F.col("mi") % 12 + 1).cast("int").alias("month"),
         "active_restaurants", retained.alias("retained_next_month"),
         F.when(F.col("_has_next"), share_2dp("_retained", "active_restaurants")).alias("retention_pct"))
+
+
+def restaurant_weekday_profile(orders: DataFrame, dim_restaurants: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per canonical restaurant name and weekday: orders, the restaurant's share, the overall share and the gap.
+
+    ``pct_of_restaurant`` is the weekday's share of the restaurant's orders,
+    ``pct_overall`` the weekday's share of all orders, and ``lift_pct`` their
+    difference in points: restaurants whose demand peaks on other days than
+    the market stand out. The fact is summed per (restaurant, date) first;
+    each restaurant then holds at most seven rows, and the overall weekday
+    totals are seven rows.
+    """
+    per = measures_by(orders.where(F.col("restaurant_id").isNotNull() & F.col("date_id").isNotNull()),
+                      ["restaurant_id", "date_id"])
+    days = date_lookup(dim_date).select("date_id", "day_of_week")
+    g = merge_by(per.join(days, "date_id").join(restaurant_labels(dim_restaurants), "restaurant_id"),
+                 ["restaurant_name", "day_of_week"])
+    overall = F.broadcast(g.groupBy("day_of_week").agg(F.sum("n_orders").alias("_day"))
+                          .withColumn("_all", F.sum("_day").over(Window.partitionBy())))  # seven rows
+    g = g.withColumn("_restaurant", F.sum("n_orders").over(Window.partitionBy("restaurant_name"))).join(
+        overall, "day_of_week")
+    mine, market = share_2dp("n_orders", "_restaurant"), share_2dp("_day", "_all")
+    return g.select("restaurant_name", "day_of_week", F.col("n_orders").alias("order_counts"),
+                    mine.alias("pct_of_restaurant"), market.alias("pct_overall"),
+                    F.round(mine - market, 2).alias("lift_pct"))

@@ -393,3 +393,8 @@ def restaurant_retention_by_month(spark: SparkSession, star_dir: str) -> DataFra
 def correction_rate_by_day(spark: SparkSession, star_dir: str) -> DataFrame:
     star = load_star(spark, star_dir)
     return H.correction_rate_by_day(star.fact_orders, star.dim_date)
+
+
+def restaurant_weekday_profile(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.restaurant_weekday_profile(orders, star.dim_restaurants, star.dim_date)
