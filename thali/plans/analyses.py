@@ -9,7 +9,7 @@ from thali.functions.bands import half_star_band, price_band
 from thali.functions.rounding import percent, round_money, round_ratio
 from thali.operators.dates import date_lookup
 from thali.operators.labels import city_labels, location_labels, restaurant_labels
-from thali.operators.quantiles import descending_rank, quantiles_from_ranked, rank_values
+from thali.operators.quantiles import quantiles_from_ranked, rank_values
 from thali.operators.sales import (avg_rating_2dp, growth_2dp, mean_2dp, measures_by, merge_by,
                                    previous_present, sales_through, share_2dp)
 from thali.plans.eda import price_fences
@@ -30,8 +30,7 @@ def restaurant_scorecard(orders: DataFrame, dim_restaurants: DataFrame) -> DataF
         avg_rating_2dp().alias("avg_rating"),
         round_ratio(F.col("revenue") * 100, "_all", 2, num_scale=2, den_scale=2).alias("revenue_share"),
         round_money("revenue", 0).alias("_revenue_0"))
-    g = classify_quadrants(g, "_revenue_0", "total_orders")
-    g = descending_rank(g, "revenue", name="revenue_rank")
+    g = classify_quadrants(g, "_revenue_0", "total_orders", rank_by="revenue", rank_name="revenue_rank")
     return g.select("restaurant_name", "total_orders", "total_revenue", "avg_order_value", "avg_rating",
                     "revenue_share", "revenue_rank", "quadrant")
 

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thali.functions.bands import PRICE_BAND_EDGES, PRICE_BAND_LABELS, half_star_band, price_band
 from thali.functions.rounding import round_money, round_ratio
 from thali.operators.dates import date_lookup
 from thali.operators.labels import city_labels, location_labels, restaurant_labels, state_labels
 from thali.operators.persist import materialize
-from thali.operators.quantiles import exact_quantiles
+from thali.operators.quantiles import quantiles_from_ranked, rank_values
 from thali.operators.sales import (avg_rating_2dp, mean_2dp, measures_by, merge_by,
                                    previous_present, growth_2dp, revenue_rounded,
                                    sales_through, share_2dp, top_k, with_total)
@@ -88,19 +89,30 @@ def high_rating_low_volume(orders: DataFrame, dim_restaurants: DataFrame,
             .orderBy(F.desc("avg_rating"), F.asc("restaurant_name")))
 
 
-def classify_quadrants(groups: DataFrame, revenue: str, orders: str) -> DataFrame:
+def classify_quadrants(groups: DataFrame, revenue: str, orders: str,
+                       rank_by: str | None = None, rank_name: str = "rank") -> DataFrame:
     """Attach ``quadrant`` against the interpolated medians of ``revenue`` and ``orders`` over all rows.
 
     Star: both at or above; Volume Leader: orders only; Premium: revenue only;
     otherwise (also a NULL revenue) Laggard. ``groups`` is materialised once so
     the medians and the classification read the same rows.
+
+    With ``rank_by``, ``rank_name`` also holds 1 + the number of rows with a
+    strictly greater ``rank_by`` (ties share a rank, NULLs rank last). All
+    measures are stacked into one long table as exact decimals, so a single
+    distributed ranking gives both medians and the rank.
     """
     groups = materialize(groups)
-    # Both measures stacked into one long table, so a single distributed ranking finds both medians.
-    stacked = groups.select(F.inline(F.array(
-        F.struct(F.lit("revenue").alias("measure"), F.col(revenue).cast("double").alias("value")),
-        F.struct(F.lit("orders").alias("measure"), F.col(orders).cast("double").alias("value")))))
-    med = exact_quantiles(stacked, "value", [0.5], ["median"], by=["measure"])
+    measures = {"revenue": revenue, "orders": orders}
+    if rank_by:
+        measures["rank"] = rank_by
+    scale = max([f.dataType.scale for f in groups.schema.fields
+                 if f.name in measures.values() and isinstance(f.dataType, T.DecimalType)] or [0])
+    exact = T.DecimalType(38, scale)
+    stacked = groups.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(c).cast(exact).alias("value")) for m, c in measures.items()])))
+    ranked = rank_values(stacked, "value", ["measure"])
+    med = quantiles_from_ranked(ranked.where(F.col("measure") != "rank"), "value", [0.5], ["median"], ["measure"])
     # One row holding both medians, so the cross join only widens every group row.
     medians = F.broadcast(med.agg(
         F.max(F.when(F.col("measure") == "revenue", F.col("median"))).alias("med_revenue"),
@@ -111,7 +123,18 @@ def classify_quadrants(groups: DataFrame, revenue: str, orders: str) -> DataFram
                 .when((r < mr) & (o >= mo), "Volume Leader")
                 .when((r >= mr) & (o < mo), "Premium")
                 .otherwise("Laggard"))
-    return groups.crossJoin(medians).withColumn("quadrant", quadrant).drop("med_revenue", "med_orders")
+    out = groups.crossJoin(medians).withColumn("quadrant", quadrant).drop("med_revenue", "med_orders")
+    if not rank_by:
+        return out
+    by_value = ranked.where(F.col("measure") == "rank").select(
+        F.col("value").alias("_rank_value"),
+        (F.col("n") - F.col("before") - F.col("count") + 1).alias("_rank"))
+    # One row: the number of non-NULL values, so NULLs rank after all of them.
+    present = F.broadcast(ranked.where(F.col("measure") == "rank").agg(
+        F.coalesce(F.max("n"), F.lit(0)).alias("_present")))
+    out = out.join(by_value, out[rank_by].cast(exact) == by_value["_rank_value"], "left").crossJoin(present)
+    return out.withColumn(rank_name, F.coalesce(F.col("_rank"), F.col("_present") + 1).cast("int")).drop(
+        "_rank_value", "_rank", "_present")
 
 
 def restaurant_quadrants(orders: DataFrame, dim_restaurants: DataFrame) -> DataFrame:
