@@ -221,3 +221,19 @@ def test_stream_ingest_drops_repeats_and_resumes(spark, scratch_dir):
     want = spark.createDataFrame(rows, S.FACT_ORDERS).dropDuplicates()
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_dish_rating_trend_rounds_exact_change_half_away_from_zero(spark):
+    from thali.plans.analyses import dish_rating_trend
+
+    # Made-up orders of one dish: January means 4.05, February 3.075, so the change is exactly -0.975.
+    # March has only an unrated order and April follows a month without ratings.
+    ratings = [(1, "4.0"), (1, "4.1"), (2, "3.0"), (2, "3.1"), (2, "3.1"), (2, "3.1"), (3, None), (4, "5.0")]
+    rows = [(i, m, 1, 1, 7, Decimal("100.00"), None if r is None else Decimal(r), 1, T0)
+            for i, (m, r) in enumerate(ratings)]
+    orders = spark.createDataFrame(rows, S.FACT_ORDERS)
+    dim_date = spark.createDataFrame([(m, f"2025-{m:02d}-15") for m in range(1, 5)], S.DIM_DATE)
+    dim_dish = spark.createDataFrame([(7, "Made-up Dish", "Mains")], S.DIM_DISH)
+    got = {r["month"]: (r["rated_orders"], r["avg_rating"], r["prev_avg_rating"], r["rating_change"])
+           for r in dish_rating_trend(orders, dim_dish, dim_date).collect()}
+    assert got == {1: (2, 4.05, None, None), 2: (4, 3.08, 4.05, -0.98), 4: (1, 5.0, None, None)}

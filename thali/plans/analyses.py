@@ -329,3 +329,31 @@ def restaurant_weekday_profile(orders: DataFrame, dim_restaurants: DataFrame, di
     return g.select("restaurant_name", "day_of_week", F.col("n_orders").alias("order_counts"),
                     mine.alias("pct_of_restaurant"), market.alias("pct_overall"),
                     F.round(mine - market, 2).alias("lift_pct"))
+
+
+def dish_rating_trend(orders: DataFrame, dim_dish: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per dish and calendar month with rated orders: mean rating and its change from the month before.
+
+    ``rating_change`` is the exact difference of the two means rounded to two
+    places, NULL when the dish had no rated order in the previous calendar
+    month. Dishes whose ratings slip show a negative change. The fact is summed
+    per (dish, date) first; the previous month is found by an equi-join of the
+    (dish, month) rows with themselves shifted by one month, not by a window.
+    """
+    months = date_lookup(dim_date).select("date_id", (F.col("year") * 12 + F.col("month") - 1).alias("mi"))
+    per = measures_by(orders.where(F.col("food_id").isNotNull() & F.col("date_id").isNotNull()),
+                      ["food_id", "date_id"])
+    m = (merge_by(per.join(months, "date_id"), [F.col("food_id").alias("dish_id"), "mi"])
+         .where(F.col("n_rating") > 0).select("dish_id", "mi", "rating_sum", "n_rating"))
+    before = m.select("dish_id", (F.col("mi") + 1).alias("mi"),
+                      F.col("rating_sum").alias("_prev_sum"), F.col("n_rating").alias("_prev_n"))
+    dishes = dim_dish.select("dish_id", "dish_name", "category")
+    t = m.join(before, ["dish_id", "mi"], "left").join(dishes, "dish_id")
+    change = round_ratio(F.col("rating_sum") * F.col("_prev_n") - F.col("_prev_sum") * F.col("n_rating"),
+                         F.col("n_rating") * F.col("_prev_n"), 2, num_scale=1)
+    return t.select(
+        "dish_id", "dish_name", "category",
+        F.floor(F.col("mi") / 12).cast("int").alias("year"), (F.col("mi") % 12 + 1).cast("int").alias("month"),
+        F.col("n_rating").alias("rated_orders"), avg_rating_2dp().alias("avg_rating"),
+        round_ratio("_prev_sum", "_prev_n", 2, num_scale=1).alias("prev_avg_rating"),
+        change.alias("rating_change"))

@@ -398,3 +398,8 @@ def correction_rate_by_day(spark: SparkSession, star_dir: str) -> DataFrame:
 def restaurant_weekday_profile(spark: SparkSession, star_dir: str) -> DataFrame:
     star, orders = _star(spark, star_dir)
     return A.restaurant_weekday_profile(orders, star.dim_restaurants, star.dim_date)
+
+
+def dish_rating_trend(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return A.dish_rating_trend(orders, star.dim_dish, star.dim_date)
