@@ -237,3 +237,17 @@ def test_dish_rating_trend_rounds_exact_change_half_away_from_zero(spark):
     got = {r["month"]: (r["rated_orders"], r["avg_rating"], r["prev_avg_rating"], r["rating_change"])
            for r in dish_rating_trend(orders, dim_dish, dim_date).collect()}
     assert got == {1: (2, 4.05, None, None), 2: (4, 3.08, 4.05, -0.98), 4: (1, 5.0, None, None)}
+
+
+def test_weighted_quantiles_and_box_equal_expanded_rows(spark):
+    rnd = random.Random(21)
+    counts = [(float(v), rnd.randint(1, 9)) for v in rnd.sample(range(1, 400), 60)] + [(None, 5), (7.5, 0)]
+    expanded = [v for v, w in counts if v is not None for _ in range(w)]
+    df = spark.createDataFrame(counts, "price double, w long")
+    got = exact_quantiles(df, "price", [0.1, 0.5, 0.9], ["a", "b", "c"], weight="w").collect()[0]
+    want = np.percentile(np.array(expanded), [10, 50, 90])
+    assert got["n"] == len(expanded)
+    assert np.allclose([got["a"], got["b"], got["c"]], want)
+    box = box_stats(df, "price", weight="w").collect()[0]
+    flat = box_stats(spark.createDataFrame([(v,) for v in expanded], "price double"), "price").collect()[0]
+    assert box.asDict() == flat.asDict()

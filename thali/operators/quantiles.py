@@ -73,17 +73,20 @@ def _running_counts(by: Sequence[str]):
     return run
 
 
-def rank_values(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def rank_values(df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Distinct non-null values per group with their rank positions.
 
     Returns ``*by, value, count, before, n``: ``count`` copies of the value,
     ``before`` values of its group strictly smaller, ``n`` non-null values in
     the group. The 0-based ranks held by the value are ``before .. before+count-1``.
+    With ``weight``, each row of ``df`` stands for that many copies (rows
+    already counted per value), so callers can rank a pre-aggregated table.
     """
     by = list(by)
     spark = df.sparkSession
+    copies = F.count(F.lit(1)) if weight is None else F.sum(weight).cast("long")
     vc = (df.where(F.col(value).isNotNull())
-          .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
+          .groupBy(*by, value).agg(copies.alias("_c")))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (vc.repartitionByRange(parts, *by, value)
                .sortWithinPartitions(*by, value))
@@ -140,13 +143,15 @@ def quantiles_from_ranked(ranked: DataFrame, value: str, probs: Sequence[float],
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
+                    names: Sequence[str] | None = None, by: Sequence[str] = (),
+                    weight: str | None = None) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group (see :func:`quantiles_from_ranked`)."""
     names = list(names or [f"p{int(round(p * 100))}" for p in probs])
-    return quantiles_from_ranked(rank_values(df, value, by), value, probs, names, by)
+    return quantiles_from_ranked(rank_values(df, value, by, weight), value, probs, names, by)
 
 
-def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), whis: float = 1.5) -> DataFrame:
+def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), whis: float = 1.5,
+              weight: str | None = None) -> DataFrame:
     """Box-plot statistics per group.
 
     ``*by, n, q1, median, q3, lower_fence, upper_fence, whisker_low, whisker_high,
@@ -155,7 +160,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), whis: float = 1
     outside them. Computed from the distinct-value counts, never raw rows.
     """
     by = list(by)
-    ranked = rank_values(df, value, by)
+    ranked = rank_values(df, value, by, weight)
     q = quantiles_from_ranked(ranked, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], by)
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumns({"lower_fence": F.col("q1") - F.lit(whis) * iqr,

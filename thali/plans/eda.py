@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from thali.functions.bands import whole_star_band
 from thali.functions.rounding import percent, round_ratio_half_even
 from thali.operators.dates import date_lookup
+from thali.operators.persist import materialize
 from thali.operators.quantiles import box_stats, exact_quantiles
 from thali.operators.sales import mean, sales_through, top_k
 from thali.schema import MONEY
@@ -97,20 +98,36 @@ def city_sales_top_aov(orders: DataFrame, dim_locations: DataFrame, k: int = 10)
     return top_k(city_sales(orders, dim_locations), [F.desc_nulls_last("avg_order_value"), F.asc("city")], k)
 
 
+def price_counts(orders: DataFrame) -> DataFrame:
+    """Orders per distinct price (NULL price included), checkpointed.
+
+    Every price statistic of the whole table (mean, quantiles, fences, counts
+    above a fence) is a function of these counts, so reports that need several
+    of them read the orders once. Prices are money with two decimals, so the
+    distinct values stay far fewer than the orders.
+    """
+    return materialize(orders.groupBy("price").agg(F.count(F.lit(1)).alias("_w")))
+
+
 def order_value_distribution(orders: DataFrame, whis: float = 1.5) -> DataFrame:
     """Mean, maximum and box-plot statistics of order price."""
-    moments = orders.agg(
-        F.try_divide(F.sum("price").cast("double"), F.count("price").cast("double")).alias("mean"),
+    counts = price_counts(orders)
+    priced = F.when(F.col("price").isNotNull(), F.col("_w"))
+    moments = counts.agg(
+        F.try_divide(F.sum(F.col("price") * F.col("_w")).cast("double"), F.sum(priced).cast("double")).alias("mean"),
         F.max("price").cast("double").alias("max"))
-    box = box_stats(orders, "price", whis=whis)
+    box = box_stats(counts, "price", whis=whis, weight="_w")
     return moments.join(box, how="left").select(
         "mean", "max", "q1", "median", "q3", "whisker_low", "whisker_high",
         F.coalesce(F.col("n_fliers"), F.lit(0)).cast("long").alias("n_fliers"))
 
 
-def price_fences(orders: DataFrame, k: float = 1.5) -> DataFrame:
-    """One row: quartiles of price and the upper fence ``q3 + k * (q3 - q1)``."""
-    q = exact_quantiles(orders, "price", [0.25, 0.75], ["q1", "q3"])
+def price_fences(orders: DataFrame, k: float = 1.5, weight: str | None = None) -> DataFrame:
+    """One row: quartiles of price and the upper fence ``q3 + k * (q3 - q1)``.
+
+    With ``weight``, ``orders`` holds prices already counted (see :func:`price_counts`).
+    """
+    q = exact_quantiles(orders, "price", [0.25, 0.75], ["q1", "q3"], weight=weight)
     return q.withColumn("upper_limit", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")))
 
 
@@ -123,10 +140,12 @@ def iqr_outlier_rows(orders: DataFrame, k: float = 1.5) -> DataFrame:
 
 def iqr_outlier_summary(orders: DataFrame, k: float = 1.5) -> DataFrame:
     """The upper fence, and the number and percentage of orders above it."""
-    fence = F.broadcast(price_fences(orders, k).select("upper_limit"))  # one row
-    n_all = orders.agg(F.count(F.lit(1)).alias("_n"))
-    above = orders.crossJoin(fence).agg(
-        F.count_if(F.col("price").cast("double") > F.col("upper_limit")).alias("n_outliers"))
+    counts = price_counts(orders)
+    fence = F.broadcast(price_fences(counts, k, weight="_w").select("upper_limit"))  # one row
+    n_all = counts.agg(F.coalesce(F.sum("_w"), F.lit(0)).cast("long").alias("_n"))
+    above = counts.crossJoin(fence).agg(F.coalesce(
+        F.sum(F.when(F.col("price").cast("double") > F.col("upper_limit"), F.col("_w"))), F.lit(0))
+        .cast("long").alias("n_outliers"))
     return (n_all.join(fence, how="left").crossJoin(above)
             .select("upper_limit", "n_outliers", percent("n_outliers", "_n").alias("pct_outliers")))
 
@@ -178,6 +197,8 @@ def drop_low_price_orders(orders: DataFrame, min_price: float = 10) -> DataFrame
 
 def price_quantiles(orders: DataFrame) -> DataFrame:
     """Exact interpolated quartiles and interquartile range of price; one row even with no prices."""
-    q = exact_quantiles(orders, "price", [0.25, 0.5, 0.75], ["q1", "median", "q3"]).drop("n")
-    n = orders.agg(F.count("price").alias("n"))
+    counts = price_counts(orders)
+    q = exact_quantiles(counts, "price", [0.25, 0.5, 0.75], ["q1", "median", "q3"], weight="_w").drop("n")
+    n = counts.agg(F.coalesce(F.sum(F.when(F.col("price").isNotNull(), F.col("_w"))), F.lit(0))
+                   .cast("long").alias("n"))
     return n.join(q, how="left").select("n", "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
