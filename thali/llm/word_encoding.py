@@ -42,13 +42,16 @@ def split_words(text: bytes, special: tuple[bytes, ...] = ()) -> list[bytes]:
     return _LAST_SIGNS.sub(rb" \1", low).split()
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """Numbers below 2**32 as four runs of bytes, lowest first, which compress better than whole numbers."""
-    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, compressed by byte: the lowest bytes first, then the next. The count comes before them."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
+def _unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = pa.decompress(data[8:], decompressed_size=4 * n, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -74,9 +77,9 @@ def _splitting(special: tuple[bytes, ...], parts: int, chunk_words: int):
             ends = np.cumsum(np.bincount(part, minlength=parts)).tolist()
             yield _batch([(name, _WORDS, k, None, b"\n".join([words[i] for i in order[a:b]]))
                           for k, (a, b) in enumerate(zip([0, *ends], ends)) if b > a])
-            yield _batch([(name, _ORDER, 0, None, _planes(rank[order]))])
+            yield _batch([(name, _ORDER, 0, None, _packed(rank[order]))])
             for start in range(0, len(texts), 1000):
-                yield _batch([(name, _TEXT, 0, doc_id, _planes(rank[c])) for doc_id, c in texts[start:start + 1000]])
+                yield _batch([(name, _TEXT, 0, doc_id, _packed(rank[c])) for doc_id, c in texts[start:start + 1000]])
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -110,7 +113,7 @@ def _encoding(tokenizer: str):
                 known.update(zip(new, (e.ids for e in found)))
                 ids = [known[w] for w in words]
                 counts = [len(i) for i in ids]
-                data = _planes(np.array([len(ids), *counts, *(k for i in ids for k in i)], dtype=np.int64))
+                data = _packed(np.array([len(ids), *counts, *(k for i in ids for k in i)], dtype=np.int64))
                 yield _batch([(row["chunk"], _WORDS, row["part"], None, data)])
 
     return run
@@ -124,7 +127,7 @@ def _joining(pieces: list[str]):
             for at, kind, _, doc_id, data in zip(*(c.to_pylist() for c in batch.columns)):
                 if at != chunk:
                     chunk, parts, rank = at, [], None
-                values = _from_planes(data).astype(np.int64)
+                values = _unpacked(data).astype(np.int64)
                 if kind == _WORDS:
                     parts.append(values)
                     continue
