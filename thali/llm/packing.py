@@ -85,6 +85,7 @@ def _pieces(tokenizer: str, end_id: int, capacity: int):
             kinds = [pa.int64()] * 5 + [pa.int32(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              [x.split()[0] for x in _PIECE.split(", ")])
+        encoder.forget()
 
     return run
 

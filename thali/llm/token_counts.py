@@ -63,6 +63,7 @@ def _counting(tokenizer: str, separator: str, rule: str):
             table = np.concatenate(parts).astype(np.int64) if parts else np.zeros((0, 5), dtype=np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(c) for c in table.T)],
                                              [c.split()[0] for c in _COLUMNS.split(", ")])
+        encoder.forget()
 
     return run
 

@@ -112,6 +112,11 @@ class TextEncoder:
     def encode(self, text: str | None) -> np.ndarray:
         return np.frombuffer(self.encode_bytes(text), dtype="<u4")
 
+    def forget(self) -> None:
+        """Free what was kept of texts encoded so far, for other work in the same process."""
+        for pieces in (self._first, self._rest, self._first_run, self._rest_run):
+            pieces.clear()
+
     def byte_lengths(self) -> np.ndarray:
         """By id: how many bytes of UTF-8 text the token stands for."""
         lengths = np.zeros(self.size, dtype=np.int64)
