@@ -8,10 +8,19 @@ import os
 
 import duckdb
 import pandas as pd
+import pytest
 
 STAR = ("fact_orders", "dim_date", "dim_restaurants", "dim_locations", "dim_dish")
 
 
+def data_root() -> str:
+    """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def duck(star_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

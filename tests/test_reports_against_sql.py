@@ -6,8 +6,7 @@ import os
 
 import pytest
 
-from compare import assert_same, duck
-from conftest import data_root
+from compare import assert_same, data_root, duck
 from thali.plans import jobs
 from thali.plans.reference_sql import available, reference_sql
 

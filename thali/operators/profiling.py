@@ -114,6 +114,6 @@ def profile_describe(tables: Mapping[str, DataFrame]) -> DataFrame:
     q = quantiles_from_ranked(rank_values(values, "value", ["_g"]), "value",
                               [0.25, 0.5, 0.75], ["p25", "p50", "p75"], ["_g"]).drop("n")
     # One row per numeric column of the schema: bounded by the schemas, not the data.
-    lookup = F.broadcast(values.sparkSession.createDataFrame(names, "_g int, table string, column string"))
-    return moments.join(q, "_g", "left").join(lookup, "_g").select(
-        "table", "column", "n", "mean", "std", "min", "p25", "p50", "p75", "max")
+    lookup = values.sparkSession.createDataFrame(names, "_g int, table string, column string")
+    return lookup.join(moments, "_g", "left").join(q, "_g", "left").select(
+        "table", "column", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", "std", "min", "p25", "p50", "p75", "max")

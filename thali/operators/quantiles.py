@@ -142,6 +142,15 @@ def quantiles_from_ranked(ranked: DataFrame, value: str, probs: Sequence[float],
     return picked.select(*out)
 
 
+def upper_fence(q1: str = "q1", q3: str = "q3", k: float = 1.5) -> Column:
+    """``q3 + k * (q3 - q1)`` for money values, such that a value equal to the fence compares equal.
+
+    Quartiles of values with two decimals have at most four and the fence has
+    at most five, so rounding removes what floating point added and nothing else.
+    """
+    return F.round(F.col(q3) + F.lit(k) * (F.col(q3) - F.col(q1)), 5)
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     names: Sequence[str] | None = None, by: Sequence[str] = (),
                     weight: str | None = None) -> DataFrame:
@@ -162,9 +171,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), whis: float = 1
     by = list(by)
     ranked = rank_values(df, value, by, weight)
     q = quantiles_from_ranked(ranked, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], by)
-    iqr = F.col("q3") - F.col("q1")
-    q = q.withColumns({"lower_fence": F.col("q1") - F.lit(whis) * iqr,
-                       "upper_fence": F.col("q3") + F.lit(whis) * iqr})
+    q = q.withColumns({"lower_fence": upper_fence("q3", "q1", whis), "upper_fence": upper_fence("q1", "q3", whis)})
     if not by:
         q = F.broadcast(q)  # a single row
     r, f = ranked.alias("r"), q.alias("f")

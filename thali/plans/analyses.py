@@ -9,7 +9,7 @@ from thali.functions.bands import half_star_band, price_band
 from thali.functions.rounding import percent, round_money, round_ratio
 from thali.operators.dates import date_lookup
 from thali.operators.labels import city_labels, location_labels, restaurant_labels
-from thali.operators.quantiles import quantiles_from_ranked, rank_values
+from thali.operators.quantiles import quantiles_from_ranked, rank_values, upper_fence
 from thali.operators.sales import (avg_rating_2dp, growth_2dp, mean_2dp, measures_by, merge_by,
                                    previous_present, sales_through, share_2dp)
 from thali.plans.eda import price_fences
@@ -142,7 +142,7 @@ def category_price_outliers(orders: DataFrame, dim_dish: DataFrame, k: float = 1
     rows = priced.join(cats, "food_id").select("category", "price")
     ranked = rank_values(rows, "price", ["category"])
     q = quantiles_from_ranked(ranked, "price", [0.25, 0.75], ["q1", "q3"], ["category"])
-    q = q.withColumn("upper_limit", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")))
+    q = q.withColumn("upper_limit", upper_fence(k=k))
     above = (ranked.join(q.select("category", "upper_limit"), "category")
              .groupBy("category").agg(F.sum(F.when(F.col("price").cast("double") > F.col("upper_limit"),
                                                      F.col("count")).otherwise(0)).alias("n_outliers")))

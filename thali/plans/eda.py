@@ -14,7 +14,7 @@ from thali.functions.bands import whole_star_band
 from thali.functions.rounding import percent, round_ratio_half_even
 from thali.operators.dates import date_lookup
 from thali.operators.persist import materialize
-from thali.operators.quantiles import box_stats, exact_quantiles
+from thali.operators.quantiles import box_stats, descending_rank, exact_quantiles, upper_fence
 from thali.operators.sales import mean, sales_through, top_k
 from thali.schema import MONEY
 
@@ -54,6 +54,30 @@ def category_sales_top(orders: DataFrame, dim_dish: DataFrame, k: int = 10) -> D
     return top_k(g, [F.desc("total_revenue"), F.asc("category")], k)
 
 
+def _by_mean(groups: DataFrame, min_orders: int) -> DataFrame:
+    """Groups with enough orders and a price, and the exact mean that ranks compare."""
+    exact = F.col("revenue").cast("decimal(28,2)") / F.col("n_price").cast("decimal(10,0)")
+    return groups.where((F.col("n_orders") >= min_orders) & (F.col("n_price") > 0)).withColumn("_mean", exact)
+
+
+def restaurant_aov_ranking(orders: DataFrame, dim_restaurants: DataFrame, min_orders: int = 500) -> DataFrame:
+    """Restaurant names (exact spelling) with at least ``min_orders`` orders, ranked by mean order value."""
+    g = sales_through(orders, "restaurant_id", _named(dim_restaurants, "restaurant_id", "restaurant_name"),
+                      "restaurant_id", ["restaurant_name"])
+    return descending_rank(_by_mean(g, min_orders), "_mean", name="aov_rank").select(
+        "restaurant_name", F.col("n_orders").alias("order_count"), F.col("revenue").cast(MONEY).alias("total_revenue"),
+        mean().alias("avg_order"), "aov_rank").orderBy("aov_rank", "restaurant_name")
+
+
+def category_aov_ranking(orders: DataFrame, dim_dish: DataFrame, min_orders: int = 500) -> DataFrame:
+    """Menu categories with at least ``min_orders`` orders, ranked by mean order value from both ends."""
+    g = sales_through(orders, "food_id", _named(dim_dish, "dish_id", "category", "food_id"), "food_id", ["category"])
+    high = descending_rank(_by_mean(g, min_orders), "_mean", name="highest_rank").withColumn("_minus", -F.col("_mean"))
+    return descending_rank(high, "_minus", name="lowest_rank").select(
+        "category", F.col("n_orders").alias("total_orders"), F.col("revenue").cast(MONEY).alias("total_revenue"),
+        mean().alias("avg_order_value"), "highest_rank", "lowest_rank").orderBy("highest_rank", "category")
+
+
 def monthly_sales(orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Revenue, mean order value and orders per calendar month, in calendar order."""
     g = sales_through(orders, "date_id", date_lookup(dim_date), "date_id", ["year", "month", "month_name"])
@@ -128,7 +152,7 @@ def price_fences(orders: DataFrame, k: float = 1.5, weight: str | None = None) -
     With ``weight``, ``orders`` holds prices already counted (see :func:`price_counts`).
     """
     q = exact_quantiles(orders, "price", [0.25, 0.75], ["q1", "q3"], weight=weight)
-    return q.withColumn("upper_limit", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")))
+    return q.withColumn("upper_limit", upper_fence(k=k))
 
 
 def iqr_outlier_rows(orders: DataFrame, k: float = 1.5) -> DataFrame:
@@ -172,7 +196,9 @@ def price_by_rating_band(orders: DataFrame, whis: float = 1.5) -> DataFrame:
 
 def correlation(x, y) -> "F.Column":
     """Pearson correlation that is NULL, not an error, for fewer than two rows or a constant column."""
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    # Merged variances of equal values can be a little above zero, so constancy is tested on the values.
+    return F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), r)
 
 
 def price_rating_correlation(orders: DataFrame) -> DataFrame:

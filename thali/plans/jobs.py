@@ -94,6 +94,16 @@ def restaurant_sales_top(spark: SparkSession, star_dir: str) -> DataFrame:
     return E.restaurant_sales_top(orders, star.dim_restaurants)
 
 
+def restaurant_aov_ranking(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.restaurant_aov_ranking(orders, star.dim_restaurants)
+
+
+def category_aov_ranking(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return E.category_aov_ranking(orders, star.dim_dish)
+
+
 def dish_sales(spark: SparkSession, star_dir: str) -> DataFrame:
     star, orders = _star(spark, star_dir)
     return E.dish_sales(orders, star.dim_dish)

@@ -8,4 +8,4 @@ q AS (
          quantile_cont(price::DOUBLE, 0.75) AS q3
   FROM cur WHERE price IS NOT NULL
 )
-SELECT cur.* FROM cur, q WHERE price::DOUBLE > q3 + 1.5 * (q3 - q1)
+SELECT cur.* FROM cur, q WHERE price::DOUBLE > round(q3 + 1.5 * (q3 - q1), 5)

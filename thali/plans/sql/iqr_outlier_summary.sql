@@ -8,7 +8,7 @@ q AS (
          quantile_cont(price::DOUBLE, 0.75) AS q3
   FROM cur WHERE price IS NOT NULL
 )
-SELECT any_value(q3 + 1.5 * (q3 - q1)) AS upper_limit,
-       count(*) FILTER (WHERE price::DOUBLE > q3 + 1.5 * (q3 - q1))::BIGINT AS n_outliers,
-       100.0 * count(*) FILTER (WHERE price::DOUBLE > q3 + 1.5 * (q3 - q1)) / nullif(count(*), 0) AS pct_outliers
+SELECT any_value(round(q3 + 1.5 * (q3 - q1), 5)) AS upper_limit,
+       count(*) FILTER (WHERE price::DOUBLE > round(q3 + 1.5 * (q3 - q1), 5))::BIGINT AS n_outliers,
+       100.0 * count(*) FILTER (WHERE price::DOUBLE > round(q3 + 1.5 * (q3 - q1), 5)) / nullif(count(*), 0) AS pct_outliers
 FROM cur, q

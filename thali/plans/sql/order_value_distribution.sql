@@ -8,7 +8,7 @@ q AS (
          quantile_cont(price::DOUBLE, 0.75) AS q3
   FROM cur WHERE price IS NOT NULL
 ),
-f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM q)
+f AS (SELECT *, round(q1 - 1.5 * (q3 - q1), 5) AS lf, round(q3 + 1.5 * (q3 - q1), 5) AS uf FROM q)
 SELECT sum(price)::DOUBLE / nullif(count(price), 0)::DOUBLE AS mean, max(price)::DOUBLE AS max, any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3,
        min(price::DOUBLE) FILTER (WHERE price::DOUBLE >= lf) AS whisker_low,
        max(price::DOUBLE) FILTER (WHERE price::DOUBLE <= uf) AS whisker_high,

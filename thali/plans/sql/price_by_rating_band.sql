@@ -12,7 +12,7 @@ q AS (
   FROM b GROUP BY 1
 )
 SELECT q.rating_band, any_value(n)::BIGINT AS n, any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3,
-       min(p) FILTER (WHERE p >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
-       max(p) FILTER (WHERE p <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
-       count(*) FILTER (WHERE p < q1 - 1.5 * (q3 - q1) OR p > q3 + 1.5 * (q3 - q1))::BIGINT AS n_fliers
+       min(p) FILTER (WHERE p >= round(q1 - 1.5 * (q3 - q1), 5)) AS whisker_low,
+       max(p) FILTER (WHERE p <= round(q3 + 1.5 * (q3 - q1), 5)) AS whisker_high,
+       count(*) FILTER (WHERE p < round(q1 - 1.5 * (q3 - q1), 5) OR p > round(q3 + 1.5 * (q3 - q1), 5))::BIGINT AS n_fliers
 FROM b JOIN q ON b.rating_band = q.rating_band GROUP BY 1

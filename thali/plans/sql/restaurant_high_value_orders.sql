@@ -11,7 +11,7 @@ rl AS (
     ON rtrim(lower(r.restaurant_name)) = l.f
 ),
 q AS (
-  SELECT quantile_cont(price::DOUBLE, 0.75) + 1.5 * (quantile_cont(price::DOUBLE, 0.75) - quantile_cont(price::DOUBLE, 0.25)) AS fence
+  SELECT round(quantile_cont(price::DOUBLE, 0.75) + 1.5 * (quantile_cont(price::DOUBLE, 0.75) - quantile_cont(price::DOUBLE, 0.25)), 5) AS fence
   FROM cur WHERE price IS NOT NULL
 ),
 g AS (

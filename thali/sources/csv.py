@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thali import schema as S
@@ -31,6 +32,8 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
     "nullValue": _NO_TEXT, "emptyValue": "", "timestampFormat": TIMESTAMP_FORMAT,
     "mode": "FAILFAST", "encoding": "UTF-8",
+    # Parse every field even if few are read, and hold the header against the schema.
+    "columnPruning": False, "enforceSchema": False,
 }
 
 
@@ -40,11 +43,13 @@ def write_csv(df: DataFrame, path: str, line_sep: str = "\n") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV folder with a declared schema; a malformed line fails the job.
+    """Read a headed CSV folder with a declared schema; a malformed line or header fails any query.
 
     Line ends may be LF or CRLF.
     """
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    # Spark converts only the fields that a query uses. This condition always holds and uses all of them.
+    return df.where(F.size(F.array(*(F.col(f"`{c}`").cast("string") for c in df.columns))) == len(df.columns))
 
 
 def export_star(tables: dict[str, DataFrame], out_dir: str) -> None:

@@ -4,13 +4,14 @@ Each micro-batch first lands in the order history (see :mod:`thali.streaming.his
 which is replay-safe. Figures that corrections can change (headline KPIs,
 daily sales) are then recomputed from the current orders of the history and
 written whole, so a replayed batch writes the same figures again. The
-restaurant-day counts only ever add orders, so they are kept as per-batch
-partitions of newly counted orders and summed on read.
+restaurant-day counts need each order's first arrival only, which is kept per
+batch and resolved when the stream has read all that landed.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from thali.operators.current import current_orders
 from thali.operators.dates import date_lookup
 from thali.plans.sql_reports import kpi_summary
 from thali.schema import MONEY
-from thali.streaming.history import (MICROS_PER_DAY, _existing, append_batch, ingest_date, read_history,
+from thali.streaming.history import (MICROS_PER_DAY, _existing, append_batch, read_history,
                                      read_stream, run_to_end)
 
 CLOSE_AFTER_DAYS = 3
@@ -67,61 +68,53 @@ def _deadline_micros(order_date: str = "order_date"):
     return (F.unix_date(order_date).cast("long") + CLOSE_AFTER_DAYS + 1) * F.lit(MICROS_PER_DAY)
 
 
-def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, dim_date: DataFrame, firsts_path: str,
-                counted_path: str, late_path: str, correction_window_days: int) -> None:
-    """Record the first arrivals of orders new in this micro-batch, as counted or too late.
-
-    The earliest row per order in the batch is its candidate first arrival.
-    Orders already recorded by an earlier batch are dropped with an anti-join
-    against the first-arrival table, read only for the ingest days within the
-    correction window before this batch (partition pruning), since later rows
-    of an order arrive within that window. Every table is written in per-batch
-    partitions, so a replayed batch overwrites its earlier output.
-    """
-    firsts = (batch.groupBy("order_id").agg(
+def record_arrivals(batch: DataFrame, batch_id: int, arrivals_path: str) -> None:
+    """Keep each order's earliest row of this micro-batch; a replayed batch overwrites its own rows."""
+    earliest = batch.groupBy("order_id").agg(
         F.min("ingested_at").alias("first_arrival"),
         F.min_by("date_id", "ingested_at").alias("date_id"),
         F.min_by("restaurant_id", "ingested_at").alias("restaurant_id"))
-        .withColumn("ingest_date", ingest_date("first_arrival")))
-    recorded = _existing(spark, firsts_path)
-    if recorded is not None:
-        oldest = firsts.agg(F.min("ingest_date")).first()[0]
-        if oldest is not None:
-            recent = recorded.where((F.col("batch_id") < batch_id)
-                                    & (F.col("ingest_date") >= F.date_sub(F.lit(oldest), correction_window_days)))
-            firsts = firsts.join(recent.select("order_id"), "order_id", "left_anti")
-    firsts = firsts.withColumn("batch_id", F.lit(batch_id))
-    (firsts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_date", "batch_id").parquet(firsts_path))
-    fresh = spark.read.parquet(firsts_path).where(F.col("batch_id") == batch_id)
-    rows = (fresh.where(F.col("restaurant_id").isNotNull() & F.col("date_id").isNotNull())
-            .join(date_lookup(dim_date).select("date_id", "order_date"), "date_id")
-            .select("order_id", "first_arrival", "order_date", "restaurant_id", "batch_id"))
-    on_time = F.unix_micros("first_arrival") < _deadline_micros()
-    for part, path in ((rows.where(on_time), counted_path), (rows.where(~on_time), late_path)):
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
+    (earliest.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(arrivals_path))
 
 
-def restaurant_day_counts(spark: SparkSession, counted_path: str) -> DataFrame:
-    """Counted orders per (order_date, restaurant_id)."""
-    return (spark.read.parquet(counted_path).groupBy("order_date", "restaurant_id")
-            .agg(F.count(F.lit(1)).alias("n_orders")))
+def first_arrivals(spark: SparkSession, arrivals_path: str, dim_date: DataFrame) -> DataFrame:
+    """Every order's first arrival over all batches, with its order day and whether it came ``on_time``.
+
+    Batches may land in any order and a correction may come at any time after:
+    the smallest ``ingested_at`` decides. Orders without a known day or a
+    restaurant are left out.
+    """
+    schema = "order_id long, first_arrival timestamp, date_id long, restaurant_id long"
+    recorded = _existing(spark, arrivals_path)
+    if recorded is None:
+        recorded = spark.createDataFrame([], schema)
+    first = recorded.groupBy("order_id").agg(
+        F.min("first_arrival").alias("first_arrival"),
+        F.min_by("date_id", "first_arrival").alias("date_id"),
+        F.min_by("restaurant_id", "first_arrival").alias("restaurant_id"))
+    return (first.where(F.col("restaurant_id").isNotNull() & F.col("date_id").isNotNull())
+            .join(date_lookup(dim_date).select("date_id", "order_date"), "date_id")
+            .select("order_id", "first_arrival", "order_date", "restaurant_id",
+                    (F.unix_micros("first_arrival") < _deadline_micros()).alias("on_time")))
 
 
 def stream_restaurant_orders(spark: SparkSession, source: str, dim_date: DataFrame, state_dir: str,
-                             checkpoint: str, max_files_per_trigger: int | None = None,
-                             correction_window_days: int = 45) -> DataFrame:
+                             checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Orders per restaurant and order day, each day closing three days after it ends.
 
     Only an order's first arrival counts: it counts on its order day when it
-    comes before midnight UTC starting the fourth day after that day. Later
-    first arrivals are written to ``<state_dir>/late_rows`` and not counted.
-    ``<state_dir>/first_arrivals`` records every order seen, and
-    ``<state_dir>/counted`` the counted ones.
+    comes before midnight UTC starting the fourth day after that day. The
+    stream keeps one small row per order and batch in ``<state_dir>/arrivals``.
+    When it has read all that landed, orders and late rows are told apart: each
+    run writes them to a folder of its own under ``<state_dir>/orders``, parted
+    by ``on_time``, and the counts come from the newest. No order makes no rows.
     """
-    firsts, counted, late = (os.path.join(state_dir, n) for n in ("first_arrivals", "counted", "late_rows"))
-    _run(spark, source, checkpoint,
-         lambda df, bid: count_batch(spark, df, bid, dim_date, firsts, counted, late, correction_window_days),
-         max_files_per_trigger)
-    return restaurant_day_counts(spark, counted)
+    arrivals = os.path.join(state_dir, "arrivals")
+    _run(spark, source, checkpoint, lambda df, bid: record_arrivals(df, bid, arrivals), max_files_per_trigger)
+    path = os.path.join(state_dir, "orders", uuid.uuid4().hex)
+    orders = first_arrivals(spark, arrivals, dim_date)
+    orders.write.partitionBy("on_time").parquet(path)
+    written = spark.read.schema(orders.schema).parquet(path)
+    return (written.where("on_time").groupBy("order_date", "restaurant_id")
+            .agg(F.count(F.lit(1)).alias("n_orders")))
