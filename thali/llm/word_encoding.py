@@ -24,10 +24,12 @@ from thali.llm.shared import shared_table
 
 # Signs that end a word, after an ASCII letter. The apostrophe is left out: it can open a contraction.
 _LAST_SIGNS = re.compile(rb"(?<=[a-z])([!\"#$%&()*+,./:;<=>?@\\^_`{|}~-]+)(?!\S)")
-_ROW = "chunk long, kind int, part int, doc_id long, data binary"
-_NAMES = ["chunk", "kind", "part", "doc_id", "data"]
-_KINDS = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
-_WORDS, _ORDER, _TEXT = 0, 1, 2
+_ROW = "chunk long, kind int, part int, data binary"
+_NAMES = ["chunk", "kind", "part", "data"]
+_KINDS = [pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+_WORDS, _ORDER, _TEXTS = 0, 1, 2
+# Texts that are compressed together.
+TEXTS_PER_ROW = 100
 
 
 def split_words(text: bytes, special: tuple[bytes, ...] = ()) -> list[bytes]:
@@ -54,6 +56,20 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
 
 
+def _texts_row(texts: list[tuple[int | None, np.ndarray]]) -> bytes:
+    """Word numbers of several texts, after how many texts there are and each one's id and length."""
+    heads = [(doc_id is None, (doc_id or 0) & 0xFFFFFFFF, (doc_id or 0) >> 32 & 0xFFFFFFFF, len(c)) for doc_id, c in texts]
+    return _packed(np.concatenate([np.array([len(texts)]), np.array(heads, dtype=np.int64).ravel(), *(c for _, c in texts)]))
+
+
+def _texts_of(values: np.ndarray) -> Iterator[tuple[int | None, np.ndarray]]:
+    n = int(values[0])
+    heads, at = values[1:1 + 4 * n].reshape(n, 4).tolist(), 1 + 4 * n
+    for missing, low, high, size in heads:
+        yield None if missing else low + (high - (high >> 31 << 32) << 32), values[at:at + size]
+        at += size
+
+
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [[]] * len(_KINDS)
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, _KINDS)], _NAMES)
@@ -75,11 +91,11 @@ def _splitting(special: tuple[bytes, ...], parts: int, chunk_words: int):
             part = np.array([zlib.crc32(w) % parts for w in words], dtype=np.int64)
             order = np.argsort(part, kind="stable")
             ends = np.cumsum(np.bincount(part, minlength=parts)).tolist()
-            yield _batch([(name, _WORDS, k, None, b"\n".join([words[i] for i in order[a:b]]))
+            yield _batch([(name, _WORDS, k, b"\n".join([words[i] for i in order[a:b]]))
                           for k, (a, b) in enumerate(zip([0, *ends], ends)) if b > a])
-            yield _batch([(name, _ORDER, 0, None, _packed(rank[order]))])
-            for start in range(0, len(texts), 1000):
-                yield _batch([(name, _TEXT, 0, doc_id, _packed(rank[c])) for doc_id, c in texts[start:start + 1000]])
+            yield _batch([(name, _ORDER, 0, _packed(rank[order]))])
+            for start in range(0, len(texts), TEXTS_PER_ROW):
+                yield _batch([(name, _TEXTS, 0, _texts_row([(i, rank[c]) for i, c in texts[start:start + TEXTS_PER_ROW]]))])
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -114,7 +130,7 @@ def _encoding(tokenizer: str):
                 ids = [known[w] for w in words]
                 counts = [len(i) for i in ids]
                 data = _packed(np.array([len(ids), *counts, *(k for i in ids for k in i)], dtype=np.int64))
-                yield _batch([(row["chunk"], _WORDS, row["part"], None, data)])
+                yield _batch([(row["chunk"], _WORDS, row["part"], data)])
 
     return run
 
@@ -124,7 +140,7 @@ def _joining(pieces: list[str]):
         chunk, parts, rank = None, [], None
         for batch in batches:
             rows = []
-            for at, kind, _, doc_id, data in zip(*(c.to_pylist() for c in batch.columns)):
+            for at, kind, _, data in zip(*(c.to_pylist() for c in batch.columns)):
                 if at != chunk:
                     chunk, parts, rank = at, [], None
                 values = _unpacked(data).astype(np.int64)
@@ -142,14 +158,13 @@ def _joining(pieces: list[str]):
                     named = [pieces[i] for i in ids.tolist()]
                     texts = [" ".join(named[a:a + n]) for a, n in zip(first.tolist(), size.tolist())]
                     continue
-                n = size[values]
-                whole = ids[np.repeat(first[values] - np.cumsum(n) + n, n) + np.arange(n.sum())].astype("<u4")
-                decoded = " ".join([texts[i] for i in (values if n.all() else values[n > 0]).tolist()])
-                rows.append((doc_id, len(whole), whole.tobytes(), decoded))
-                if len(rows) == 500:
-                    yield _documents(rows)
-                    rows = []
-            yield _documents(rows)
+                for doc_id, words in _texts_of(values):
+                    n = size[words]
+                    whole = ids[np.repeat(first[words] - np.cumsum(n) + n, n) + np.arange(n.sum())].astype("<u4")
+                    decoded = " ".join([texts[i] for i in (words if n.all() else words[n > 0]).tolist()])
+                    rows.append((doc_id, len(whole), whole.tobytes(), decoded))
+                yield _documents(rows)
+                rows = []
 
     return run
 
