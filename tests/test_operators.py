@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from thali import schema as S
-from thali.operators.current import current_orders, merge_current
+from thali.operators.current import current_orders
 from thali.operators.labels import name_clusters
 from thali.operators.quantiles import box_stats, descending_rank, exact_quantiles
 from thali.operators.sketches import approx_quantiles, distinct_sketch, heavy_hitters
@@ -57,15 +57,6 @@ def test_current_orders_keeps_latest_version(fact):
     pd.testing.assert_frame_equal(got[want.columns], want, check_dtype=False)
 
 
-def test_merge_current_is_idempotent_and_ignores_older_rows(spark, fact):
-    current = current_orders(fact)
-    older = fact.withColumn("ingested_at", F.col("ingested_at") - F.expr("INTERVAL 30 DAYS"))
-    once = merge_current(current, older)
-    twice = merge_current(once, older)
-    assert once.exceptAll(current).count() == 0 and current.exceptAll(once).count() == 0
-    assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
-
-
 def test_heavy_hitters_match_exact_counts(fact):
     orders = current_orders(fact)
     got = {r["restaurant_id"]: r["n_orders"] for r in heavy_hitters(orders, "restaurant_id", 0.05).collect()}
@@ -188,7 +179,7 @@ def test_csv_round_trip_keeps_values(spark, scratch_dir):
 
 
 def test_upsert_current_orders_matches_batch_reduction(spark, scratch_dir):
-    from thali.plans.current_table import read_current_table, upsert_current_orders
+    from thali.plans.current_table import compact_current_table, read_current_table, upsert_current_orders
 
     rows = _fact_rows(120, seed=9)
     rows.sort(key=lambda r: r[-1])
@@ -196,12 +187,13 @@ def test_upsert_current_orders_matches_batch_reduction(spark, scratch_dir):
     table = os.path.join(scratch_dir, "current")
     first = spark.createDataFrame(rows[:half], S.FACT_ORDERS)
     second = spark.createDataFrame(rows[half:], S.FACT_ORDERS)
-    upsert_current_orders(spark, first, table, buckets=8)
-    upsert_current_orders(spark, second, table, buckets=8)
-    upsert_current_orders(spark, second, table, buckets=8)  # a replayed batch changes nothing
-    got = read_current_table(spark, table)
+    upsert_current_orders(second, table)
+    upsert_current_orders(first, table)  # older rows change nothing
+    upsert_current_orders(second, table)  # nor does a batch merged again
+    compact_current_table(spark, table, table + "-compact")
     want = current_orders(spark.createDataFrame(rows, S.FACT_ORDERS))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    for got in (read_current_table(spark, table), spark.read.parquet(table + "-compact")):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_stream_ingest_drops_repeats_and_resumes(spark, scratch_dir):

@@ -25,24 +25,3 @@ def current_orders(fact: DataFrame, key: str = ORDER_KEY, version: str = VERSION
     others = [c for c in fact.columns if c not in (key, version)]
     aggs = [F.max(version).alias(version)] + [F.max_by(c, version).alias(c) for c in others]
     return fact.groupBy(key).agg(*aggs).select(*fact.columns)
-
-
-def first_arrivals(fact: DataFrame, key: str = ORDER_KEY, version: str = VERSION) -> DataFrame:
-    """Per ``key``: first and last arrival, number of distinct versions and of rows."""
-    return fact.groupBy(key).agg(
-        F.min(version).alias("first_arrival"),
-        F.max(version).alias("last_arrival"),
-        F.count_distinct(version).alias("n_versions"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
-
-
-def merge_current(current: DataFrame, batch: DataFrame, key: str = ORDER_KEY,
-                  version: str = VERSION) -> DataFrame:
-    """Merge a batch of landed rows into a current-orders table: the latest arrival wins.
-
-    A row whose version is not greater than the stored one changes nothing, and
-    merging the same batch twice gives the same table, because the result is the
-    current version over the union of both inputs.
-    """
-    return current_orders(current.unionByName(batch.select(*current.columns)), key, version)

@@ -1,49 +1,30 @@
 """A stored current-orders table kept up to date by merging batches of landed rows.
 
-The table is partitioned by a hash bucket of order_id. A merge reads only the
-buckets its batch touches (partition pruning from a semi-join on the bucket),
-keeps the latest version per order, and overwrites just those buckets. An
-older or equal arrival changes nothing, and merging a batch twice gives the
-same table.
+A merge appends the latest version of each order in its batch and touches
+nothing stored before, so its work follows the batch. Reading settles the
+versions: the latest ``ingested_at`` of an order wins, so older or equal
+arrivals change nothing and a batch merged twice gives the same table. Replaced
+versions are left behind; ``compact_current_table`` writes a table without them.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thali import schema as S
 from thali.operators.current import current_orders
-from thali.operators.persist import materialize
-
-BUCKET = "order_bucket"
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored current orders, without the bucket column."""
-    return spark.read.parquet(table_path).select(*S.FACT_ORDERS.fieldNames())
+    """One row per order: its latest merged version."""
+    return current_orders(spark.read.schema(S.FACT_ORDERS).parquet(table_path))
 
 
-def upsert_current_orders(spark: SparkSession, batch: DataFrame, table_path: str, buckets: int = 64) -> None:
+def upsert_current_orders(batch: DataFrame, table_path: str) -> None:
     """Merge ``batch`` into the current-orders table at ``table_path``; latest ``ingested_at`` wins."""
-    incoming = current_orders(batch.select(*S.FACT_ORDERS.fieldNames())).withColumn(BUCKET, _bucket(buckets))
-    try:
-        stored = spark.read.parquet(table_path)
-        stored.schema  # resolves the path; raises if the table does not exist yet
-    except AnalysisException:
-        stored = None
-    if stored is None:
-        merged = incoming
-    else:
-        touched = incoming.select(BUCKET).distinct()
-        # At most ``buckets`` rows, so safe to broadcast; prunes the stored partitions.
-        old = stored.join(F.broadcast(touched), BUCKET, "left_semi")
-        # Materialised so the overwrite below never reads the files it replaces.
-        merged = materialize(current_orders(old.select(*incoming.columns).unionByName(incoming)))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table_path))
+    current_orders(batch.select(*S.FACT_ORDERS.fieldNames())).write.mode("append").parquet(table_path)
+
+
+def compact_current_table(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Write the table at ``table_path`` to the new folder ``new_path`` with one row per order."""
+    read_current_table(spark, table_path).write.parquet(new_path)

@@ -1,66 +1,146 @@
 """Figures kept up to date from the order stream.
 
-Each micro-batch first lands in the order history (see :mod:`thali.streaming.history`),
-which is replay-safe. Figures that corrections can change (headline KPIs,
-daily sales) are then recomputed from the current orders of the history and
-written whole, so a replayed batch writes the same figures again. The
-restaurant-day counts need each order's first arrival only, which is kept per
-batch and resolved when the stream has read all that landed.
+The stream keeps every order's versions as keyed state in its checkpoint. For
+each order that a micro-batch touches, the state tells which version counted
+before the batch and which counts now, so a figure changes by the difference:
+the replaced version is subtracted and the new one added. The work of a batch
+follows the orders in it, not those that came before.
+
+Every batch writes to a folder of its own, named by its number. A batch that is
+replayed after a failure starts from the same state and the same earlier
+totals, and overwrites what it wrote.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thali.operators.current import current_orders
+from thali.functions.rounding import round_money, round_ratio
 from thali.operators.dates import date_lookup
-from thali.plans.sql_reports import kpi_summary
 from thali.schema import MONEY
-from thali.streaming.history import (MICROS_PER_DAY, _existing, append_batch, read_history,
-                                     read_stream, run_to_end)
+from thali.streaming.history import MICROS_PER_DAY, read_stream, run_to_end, stored_table
 
 CLOSE_AFTER_DAYS = 3
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PRICE_TOTALS = "price decimal(18,2), n_orders long, rating_sum decimal(28,1), n_rating long"
+DAY_TOTALS = "date_id long, n_orders long, revenue decimal(28,2)"
+DAY_COUNTS = "order_date date, restaurant_id long, n_orders long"
+LATE_ORDERS = "order_id long, first_arrival timestamp, order_date date, restaurant_id long, change int"
 
 
-def _run(spark: SparkSession, source: str, checkpoint: str, handle, max_files_per_trigger: int | None) -> None:
-    query = (read_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_to_end(query)
+def order_versions(orders: DataFrame) -> DataFrame:
+    """``order_id, versions``: the versions of an order so far, each with the batch that brought it.
+
+    A batch is marked by its start time, which the checkpoint records, so a
+    replayed batch bears the same mark.
+    """
+    version = F.struct("ingested_at", "batch_time", "date_id", "restaurant_id", "price", "rating")
+    return (orders.withColumn("batch_time", F.current_timestamp())
+            .groupBy("order_id").agg(F.collect_set(version).alias("versions")))
+
 
+def version_changes(touched: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+    """What the newest batch changes: versions that now count (``change`` 1) and those they replace (-1).
 
-def daily_sales(orders: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Orders and exact revenue per order day."""
-    per_date = orders.where(F.col("date_id").isNotNull()).groupBy("date_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("price").alias("r"))
-    return (per_date.join(date_lookup(dim_date).select("date_id", "order_date"), "date_id")
-            .groupBy("order_date").agg(F.sum("n").alias("total_orders"),
-                                       F.sum("r").cast(MONEY).alias("total_revenue")))
+    ``choose`` picks the version of an order that counts: ``array_max`` its latest
+    arrival, ``array_min`` its first. Orders whose choice stays make no rows.
+    """
+    marked = touched.withColumn("newest", F.array_max(F.transform("versions", lambda v: v["batch_time"])))
+    chosen = marked.select(
+        "order_id", choose(F.col("versions")).alias("now"),
+        choose(F.filter("versions", lambda v: v["batch_time"] < F.col("newest"))).alias("before"))
+    moved = chosen.where(~F.col("now.ingested_at").eqNullSafe(F.col("before.ingested_at")))
+    signed = F.array(F.struct(F.lit(1).alias("change"), F.col("now").alias("version")),
+                     F.struct(F.lit(-1).alias("change"), F.col("before").alias("version")))
+    return moved.select("order_id", F.inline(signed)).where("version is not null").select("order_id", "change", "version.*")
+
+
+def carry_totals(spark: SparkSession, changes: DataFrame, key: str, schema: str, path: str, batch_id: int) -> DataFrame:
+    """Add a batch's ``changes`` to the totals that the batch before it wrote, and write them as this batch's."""
+    before = (spark.read.schema(schema).parquet(os.path.join(path, f"batch={batch_id - 1}")) if batch_id
+              else spark.createDataFrame([], schema))
+    kinds = {f.name: f.dataType for f in before.schema}
+    totals = (before.unionByName(changes).groupBy(key)
+              .agg(*[F.sum(c).cast(kind).alias(c) for c, kind in kinds.items() if c != key])
+              .where("n_orders > 0"))
+    own = os.path.join(path, f"batch={batch_id}")
+    totals.write.mode("overwrite").parquet(own)
+    return spark.read.schema(schema).parquet(own)
+
+
+def kpis_from_prices(totals: DataFrame) -> DataFrame:
+    """The headline figures from orders counted per price (no price: NULL)."""
+    orders, revenue = F.sum("n_orders"), F.sum(F.col("price") * F.col("n_orders")).cast(MONEY)
+    return totals.agg(
+        F.coalesce(orders, F.lit(0)).alias("total_orders"),
+        round_money(revenue, 0).alias("total_revenue"),
+        round_ratio(revenue, F.sum(F.when(F.col("price").isNotNull(), F.col("n_orders"))), 2).alias("average_order_value"),
+        round_ratio(F.sum("rating_sum"), F.sum("n_rating"), 2, num_scale=1).alias("average_rating"),
+        F.min("price").cast("double").alias("min_order_price"),
+        F.max("price").cast("double").alias("max_order_price"))
+
+
+def sales_by_day(totals: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Orders and exact revenue per order day from totals per ``date_id``."""
+    return (totals.join(date_lookup(dim_date).select("date_id", "order_date"), "date_id")
+            .groupBy("order_date").agg(F.sum("n_orders").alias("total_orders"),
+                                       F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("total_revenue")))
 
 
-def stream_kpi_totals(spark: SparkSession, source: str, history_path: str, kpi_path: str, checkpoint: str,
+def _run(spark: SparkSession, source: str, checkpoint: str, handle, max_files_per_trigger: int | None) -> None:
+    """Feed ``handle`` the touched orders of every micro-batch until all that landed is read.
+
+    State lives on the executors' disks and in the checkpoint, not on the heap.
+    """
+    versions = order_versions(read_stream(spark, source, max_files_per_trigger))
+    earlier = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK_STATE)
+    try:
+        query = (versions.writeStream.outputMode("update").foreachBatch(handle)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(STATE_STORE, earlier)
+    run_to_end(query)
+
+
+def stream_kpi_totals(spark: SparkSession, source: str, totals_path: str, kpi_path: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Headline KPIs over current orders, rewritten after every micro-batch."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(spark, batch, batch_id, history_path)
-        kpi_summary(current_orders(read_history(spark, history_path))).write.mode("overwrite").parquet(kpi_path)
+    """Headline KPIs over current orders, rewritten after every micro-batch.
+
+    Orders are counted per price, so that the cheapest and dearest order stay
+    right when a correction takes one away; the counts follow the number of
+    different prices, not of orders.
+    """
+    def handle(touched: DataFrame, batch_id: int) -> None:
+        changes = version_changes(touched, F.array_max).groupBy("price").agg(
+            F.sum("change").alias("n_orders"),
+            F.coalesce(F.sum(F.col("rating") * F.col("change")), F.lit(0)).alias("rating_sum"),
+            F.coalesce(F.sum(F.when(F.col("rating").isNotNull(), F.col("change"))), F.lit(0)).alias("n_rating"))
+        totals = carry_totals(spark, changes, "price", PRICE_TOTALS, totals_path, batch_id)
+        kpis_from_prices(totals).write.mode("overwrite").parquet(kpi_path)
 
     _run(spark, source, checkpoint, handle, max_files_per_trigger)
-    return spark.read.parquet(kpi_path)
+    written = stored_table(spark, kpi_path)
+    return kpis_from_prices(spark.createDataFrame([], PRICE_TOTALS)) if written is None else written
 
 
-def stream_daily_sales(spark: SparkSession, source: str, dim_date: DataFrame, history_path: str,
+def stream_daily_sales(spark: SparkSession, source: str, dim_date: DataFrame, totals_path: str,
                        daily_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily orders and revenue over current orders, rewritten after every micro-batch."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(spark, batch, batch_id, history_path)
-        daily_sales(current_orders(read_history(spark, history_path)), dim_date).write.mode("overwrite").parquet(daily_path)
+    def handle(touched: DataFrame, batch_id: int) -> None:
+        changes = version_changes(touched, F.array_max).where("date_id is not null").groupBy("date_id").agg(
+            F.sum("change").alias("n_orders"), F.sum(F.col("price") * F.col("change")).alias("revenue"))
+        totals = carry_totals(spark, changes, "date_id", DAY_TOTALS, totals_path, batch_id)
+        sales_by_day(totals, dim_date).write.mode("overwrite").parquet(daily_path)
 
     _run(spark, source, checkpoint, handle, max_files_per_trigger)
-    return spark.read.parquet(daily_path)
+    written = stored_table(spark, daily_path)
+    return sales_by_day(spark.createDataFrame([], DAY_TOTALS), dim_date) if written is None else written
 
 
 def _deadline_micros(order_date: str = "order_date"):
@@ -68,35 +148,22 @@ def _deadline_micros(order_date: str = "order_date"):
     return (F.unix_date(order_date).cast("long") + CLOSE_AFTER_DAYS + 1) * F.lit(MICROS_PER_DAY)
 
 
-def record_arrivals(batch: DataFrame, batch_id: int, arrivals_path: str) -> None:
-    """Keep each order's earliest row of this micro-batch; a replayed batch overwrites its own rows."""
-    earliest = batch.groupBy("order_id").agg(
-        F.min("ingested_at").alias("first_arrival"),
-        F.min_by("date_id", "ingested_at").alias("date_id"),
-        F.min_by("restaurant_id", "ingested_at").alias("restaurant_id"))
-    (earliest.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(arrivals_path))
-
-
-def first_arrivals(spark: SparkSession, arrivals_path: str, dim_date: DataFrame) -> DataFrame:
-    """Every order's first arrival over all batches, with its order day and whether it came ``on_time``.
+def placed_orders(changes: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Changed first arrivals with their order day and whether they came ``on_time``.
 
-    Batches may land in any order and a correction may come at any time after:
-    the smallest ``ingested_at`` decides. Orders without a known day or a
-    restaurant are left out.
+    Orders without a known day or a restaurant are left out.
     """
-    schema = "order_id long, first_arrival timestamp, date_id long, restaurant_id long"
-    recorded = _existing(spark, arrivals_path)
-    if recorded is None:
-        recorded = spark.createDataFrame([], schema)
-    first = recorded.groupBy("order_id").agg(
-        F.min("first_arrival").alias("first_arrival"),
-        F.min_by("date_id", "first_arrival").alias("date_id"),
-        F.min_by("restaurant_id", "first_arrival").alias("restaurant_id"))
-    return (first.where(F.col("restaurant_id").isNotNull() & F.col("date_id").isNotNull())
+    return (changes.where("restaurant_id is not null")
             .join(date_lookup(dim_date).select("date_id", "order_date"), "date_id")
-            .select("order_id", "first_arrival", "order_date", "restaurant_id",
-                    (F.unix_micros("first_arrival") < _deadline_micros()).alias("on_time")))
+            .select("order_id", F.col("ingested_at").alias("first_arrival"), "order_date", "restaurant_id", "change",
+                    (F.unix_micros("ingested_at") < _deadline_micros()).alias("on_time")))
+
+
+def late_orders(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Orders whose first arrival came after their day had closed, so they aren't counted."""
+    written = spark.read.schema(LATE_ORDERS).parquet(os.path.join(state_dir, "late"))
+    keys = ["order_id", "first_arrival", "order_date", "restaurant_id"]
+    return written.groupBy(*keys).agg(F.sum("change").alias("change")).where("change > 0").select(*keys)
 
 
 def stream_restaurant_orders(spark: SparkSession, source: str, dim_date: DataFrame, state_dir: str,
@@ -104,17 +171,23 @@ def stream_restaurant_orders(spark: SparkSession, source: str, dim_date: DataFra
     """Orders per restaurant and order day, each day closing three days after it ends.
 
     Only an order's first arrival counts: it counts on its order day when it
-    comes before midnight UTC starting the fourth day after that day. The
-    stream keeps one small row per order and batch in ``<state_dir>/arrivals``.
-    When it has read all that landed, orders and late rows are told apart: each
-    run writes them to a folder of its own under ``<state_dir>/orders``, parted
-    by ``on_time``, and the counts come from the newest. No order makes no rows.
+    comes before midnight UTC starting the fourth day after that day. Files may
+    land in any order: an earlier arrival that lands later takes the place of
+    the one counted or found late before. Each batch appends its changes of the
+    counts to ``<state_dir>/counts`` and its late orders to ``<state_dir>/late``.
     """
-    arrivals = os.path.join(state_dir, "arrivals")
-    _run(spark, source, checkpoint, lambda df, bid: record_arrivals(df, bid, arrivals), max_files_per_trigger)
-    path = os.path.join(state_dir, "orders", uuid.uuid4().hex)
-    orders = first_arrivals(spark, arrivals, dim_date)
-    orders.write.partitionBy("on_time").parquet(path)
-    written = spark.read.schema(orders.schema).parquet(path)
-    return (written.where("on_time").groupBy("order_date", "restaurant_id")
-            .agg(F.count(F.lit(1)).alias("n_orders")))
+    counts_path, late_path = os.path.join(state_dir, "counts"), os.path.join(state_dir, "late")
+
+    def handle(touched: DataFrame, batch_id: int) -> None:
+        placed = placed_orders(version_changes(touched, F.array_min), dim_date).persist()
+        (placed.where("on_time").groupBy("order_date", "restaurant_id").agg(F.sum("change").alias("n_orders"))
+         .write.mode("overwrite").parquet(os.path.join(counts_path, f"batch={batch_id}")))
+        placed.where("not on_time").drop("on_time").write.mode("overwrite").parquet(os.path.join(late_path, f"batch={batch_id}"))
+        placed.unpersist()
+
+    _run(spark, source, checkpoint, handle, max_files_per_trigger)
+    written = stored_table(spark, counts_path)
+    if written is None:
+        return spark.createDataFrame([], DAY_COUNTS)
+    return (written.groupBy("order_date", "restaurant_id").agg(F.sum("n_orders").alias("n_orders"))
+            .where("n_orders > 0"))
