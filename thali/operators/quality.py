@@ -1,8 +1,8 @@
 """Key and value checks of current orders against the dimensions.
 
 Orphan detection works on distinct key values, not on order rows: the orders
-are counted per key value (a hash aggregate), the counts are anti-joined with
-the dimension's keys, and only the small set of unmatched values ever meets
+are counted per key value (a hash aggregate), the counts are joined with the
+dimensions' keys, and only the small set of unmatched values ever meets
 the order rows again.
 """
 
@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thali.operators.persist import materialize
 from thali.schema import FOREIGN_KEYS
 from thali.sources.star import Star
 
@@ -27,35 +28,42 @@ ORPHAN_REASON = {"date_id": "orphan_date", "location_id": "orphan_location",
                  "restaurant_id": "orphan_restaurant", "food_id": "orphan_dish"}
 
 
-def _dimension(star: Star, table: str) -> DataFrame:
-    return star.tables()[table]
+def key_value_counts(orders: DataFrame, star: Star) -> DataFrame:
+    """Orders per foreign key and value, and whether a dimension row has it: ``key_column, value, n, known``.
 
-
-def orphan_values(orders: DataFrame, key: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """Distinct non-null values of ``orders[key]`` matching no ``dim[dim_key]``, with their order counts."""
-    counts = orders.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    keys = dim.select(F.col(dim_key).alias(key)).where(F.col(key).isNotNull())
-    return counts.join(keys, key, "left_anti")
+    All keys are counted in one pass over the orders.
+    """
+    pairs = orders.select(F.inline(F.array(*[
+        F.struct(F.lit(key).alias("key_column"), F.col(key).alias("value")) for key in FOREIGN_KEYS])))
+    counts = pairs.groupBy("key_column", "value").agg(F.count(F.lit(1)).alias("n"))
+    tables = star.tables()
+    known = reduce(DataFrame.unionByName, [
+        tables[table].select(F.lit(key).alias("key_column"), F.col(dim_key).alias("value"))
+        for key, (table, dim_key) in FOREIGN_KEYS.items()]).distinct().withColumn("known", F.lit(True))
+    return counts.join(known, ["key_column", "value"], "left")
 
 
 def orphan_key_report(orders: DataFrame, star: Star) -> DataFrame:
     """Per foreign key: NULL keys, orphan orders, distinct orphan values and all orders."""
-    rows = []
-    for key, (table, dim_key) in FOREIGN_KEYS.items():
-        total = orders.agg(F.count(F.lit(1)).alias("n_orders"), F.count_if(F.col(key).isNull()).alias("n_null"))
-        orphans = orphan_values(orders, key, _dimension(star, table), dim_key).agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("n_orphan"), F.count(F.lit(1)).alias("n_distinct_orphan"))
-        rows.append(total.crossJoin(orphans).select(
-            F.lit(key).alias("key_column"), "n_null", F.col("n_orphan").cast("long"), "n_distinct_orphan", "n_orders"))
-    return reduce(lambda a, b: a.unionByName(b), rows)
+    counts = key_value_counts(orders, star)
+    null = F.col("value").isNull()
+    orphan = ~null & F.col("known").isNull()
+    found = counts.groupBy("key_column").agg(
+        F.sum(F.when(null, F.col("n"))).alias("n_null"), F.sum(F.when(orphan, F.col("n"))).alias("n_orphan"),
+        F.count_if(orphan).alias("n_distinct_orphan"), F.sum("n").alias("n_orders"))
+    keys = orders.sparkSession.createDataFrame([(key,) for key in FOREIGN_KEYS], "key_column string")
+    return keys.join(found, "key_column", "left").select(
+        "key_column", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_null", "n_orphan", "n_distinct_orphan", "n_orders")])
 
 
 def quarantine_reason(orders: DataFrame, star: Star) -> DataFrame:
     """Current orders with a ``reason`` column: the first failed check, or NULL when valid."""
+    orphans = materialize(key_value_counts(orders, star).where("value is not null and known is null")
+                          .select("key_column", "value"))
     flagged = orders
-    for key, (table, dim_key) in FOREIGN_KEYS.items():
-        bad = orphan_values(orders, key, _dimension(star, table), dim_key).select(
-            key, F.lit(True).alias(f"_orphan_{key}"))
+    for key in FOREIGN_KEYS:
+        bad = orphans.where(F.col("key_column") == key).select(
+            F.col("value").alias(key), F.lit(True).alias(f"_orphan_{key}"))
         flagged = flagged.join(bad, key, "left")
     missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in FOREIGN_KEYS])
     lo, hi = RATING_RANGE
@@ -68,9 +76,7 @@ def quarantine_reason(orders: DataFrame, star: Star) -> DataFrame:
     return flagged.withColumn("reason", reason).select(*orders.columns, "reason")
 
 
-def split_valid(orders: DataFrame, star: Star) -> tuple[DataFrame, DataFrame]:
-    """``(valid orders, quarantine)``; the quarantine holds order_id, ingested_at and reason."""
-    checked = quarantine_reason(orders, star)
-    valid = checked.where(F.col("reason").isNull()).select(*orders.columns)
-    bad = checked.where(F.col("reason").isNotNull()).select("order_id", "ingested_at", "reason")
-    return valid, bad
+def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(valid orders, quarantine)`` of checked orders; the quarantine holds order_id, ingested_at and reason."""
+    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    return valid, checked.where(F.col("reason").isNotNull()).select("order_id", "ingested_at", "reason")

@@ -55,6 +55,16 @@ def merge_by(partials: DataFrame, keys: Sequence) -> DataFrame:
     return partials.groupBy(*keys).agg(*merged_measures())
 
 
+def measures_by_calendar(orders: DataFrame, fact_key: str, dates: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """Partial measures per ``fact_key`` and calendar attributes ``parts`` (a month, a weekday).
+
+    The dates are joined before the sum: a dish or restaurant has few orders a
+    day, so sums per day would shuffle nearly as many rows as there are orders.
+    """
+    dated = orders.where(F.col(fact_key).isNotNull()).join(dates.select("date_id", *parts), "date_id")
+    return measures_by(dated, [fact_key, *parts])
+
+
 def sales_through(orders: DataFrame, fact_key: str, mapping: DataFrame, map_key: str,
                   group: Sequence[str], extra_keys: Sequence = ()) -> DataFrame:
     """Measures grouped by attributes of a dimension, aggregating the fact by id first.

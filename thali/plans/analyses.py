@@ -9,8 +9,9 @@ from thali.functions.bands import half_star_band, price_band
 from thali.functions.rounding import percent, round_money, round_ratio
 from thali.operators.dates import date_lookup
 from thali.operators.labels import city_labels, location_labels, restaurant_labels
+from thali.operators.persist import materialize
 from thali.operators.quantiles import quantiles_from_ranked, rank_values, upper_fence
-from thali.operators.sales import (avg_rating_2dp, growth_2dp, mean_2dp, measures_by, merge_by,
+from thali.operators.sales import (avg_rating_2dp, growth_2dp, mean_2dp, measures_by, measures_by_calendar, merge_by,
                                    previous_present, sales_through, share_2dp)
 from thali.plans.eda import price_fences
 from thali.plans.sql_reports import classify_quadrants, restaurant_groups
@@ -19,7 +20,7 @@ from thali.schema import MONEY
 
 def restaurant_scorecard(orders: DataFrame, dim_restaurants: DataFrame) -> DataFrame:
     """One row per canonical restaurant name: orders, revenue, means, share, rank and quadrant."""
-    g = restaurant_groups(orders, dim_restaurants)
+    g = materialize(restaurant_groups(orders, dim_restaurants))  # read for the total and for the rows
     total = g.agg(F.sum("revenue").alias("_all"))  # one row
     g = g.crossJoin(F.broadcast(total))
     g = g.select(
@@ -39,13 +40,11 @@ def _monthly_growth_by(orders: DataFrame, fact_key: str, mapping: DataFrame, lab
                        dim_date: DataFrame) -> DataFrame:
     """Monthly measures per label with growth over the label's previous month present.
 
-    The fact is aggregated per (key, date_id); the lag window is partitioned by
+    The fact is aggregated per (key, month); the lag window is partitioned by
     the label and holds one row per month of the fixed calendar span.
     """
-    per = measures_by(orders.where(F.col(fact_key).isNotNull() & F.col("date_id").isNotNull()),
-                      [fact_key, "date_id"])
-    joined = per.join(mapping, fact_key).join(date_lookup(dim_date), "date_id")
-    m = merge_by(joined, [label, "year", "month"])
+    per = measures_by_calendar(orders, fact_key, date_lookup(dim_date), ["year", "month"])
+    m = merge_by(per.join(mapping, fact_key), [label, "year", "month"])
     m = m.withColumn("pre_month_revenue", previous_present(m, "revenue", ["year", "month"], [label]))
     return m.select(label, "year", "month", F.col("n_orders").alias("total_orders"),
                     F.col("revenue").cast(MONEY).alias("total_revenue"),
@@ -67,12 +66,10 @@ def restaurant_monthly_growth(orders: DataFrame, dim_restaurants: DataFrame, dim
 
 def category_monthly_trend(orders: DataFrame, dim_dish: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Monthly orders, revenue and share of the month's revenue per menu category."""
-    per = measures_by(orders.where(F.col("food_id").isNotNull() & F.col("date_id").isNotNull()),
-                      ["food_id", "date_id"])
+    per = measures_by_calendar(orders, "food_id", date_lookup(dim_date), ["year", "month"])
     cats = dim_dish.where(F.col("category").isNotNull()).select(F.col("dish_id").alias("food_id"), "category")
-    m = merge_by(per.join(cats, "food_id").join(date_lookup(dim_date), "date_id"), ["category", "year", "month"])
-    month_total = m.groupBy("year", "month").agg(F.sum("revenue").alias("_month"))
-    m = m.join(month_total, ["year", "month"])
+    m = merge_by(per.join(cats, "food_id"), ["category", "year", "month"])
+    m = m.withColumn("_month", F.sum("revenue").over(Window.partitionBy("year", "month")))  # one row per category
     return m.select("category", "year", "month", F.col("n_orders").alias("total_orders"),
                     F.col("revenue").cast(MONEY).alias("total_revenue"),
                     percent("revenue", "_month").alias("revenue_share"))
@@ -120,10 +117,8 @@ def top_dishes_per_category(orders: DataFrame, dim_dish: DataFrame, top: int = 3
 
 def city_weekend_comparison(orders: DataFrame, dim_locations: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Weekday against weekend orders and revenue per canonical city, with the weekend share."""
-    per = measures_by(orders.where(F.col("location_id").isNotNull() & F.col("date_id").isNotNull()),
-                      ["location_id", "date_id"])
-    cities = city_labels(dim_locations)
-    joined = per.join(cities, "location_id").join(date_lookup(dim_date), "date_id")
+    per = measures_by_calendar(orders, "location_id", date_lookup(dim_date), ["is_weekend"])
+    joined = per.join(city_labels(dim_locations), "location_id")
     wk = F.col("is_weekend")
     zero = F.lit(0).cast(MONEY)
     g = joined.groupBy("city").agg(
@@ -139,8 +134,8 @@ def category_price_outliers(orders: DataFrame, dim_dish: DataFrame, k: float = 1
     """Per menu category: quartiles of price, the upper fence and the orders above it."""
     cats = dim_dish.where(F.col("category").isNotNull()).select(F.col("dish_id").alias("food_id"), "category")
     priced = orders.where(F.col("price").isNotNull() & F.col("food_id").isNotNull()).select("food_id", "price")
-    rows = priced.join(cats, "food_id").select("category", "price")
-    ranked = rank_values(rows, "price", ["category"])
+    counted = priced.groupBy("food_id", "price").agg(F.count(F.lit(1)).alias("n"))
+    ranked = rank_values(counted.join(cats, "food_id"), "price", ["category"], weight="n")
     q = quantiles_from_ranked(ranked, "price", [0.25, 0.75], ["q1", "q3"], ["category"])
     q = q.withColumn("upper_limit", upper_fence(k=k))
     above = (ranked.join(q.select("category", "upper_limit"), "category")
@@ -217,11 +212,9 @@ def dish_price_dispersion(orders: DataFrame, dim_dish: DataFrame) -> DataFrame:
 
 def category_city_mix(orders: DataFrame, dim_dish: DataFrame, dim_locations: DataFrame) -> DataFrame:
     """Share of each canonical city's orders falling in each menu category (NULL category kept)."""
-    per = measures_by(orders.where(F.col("location_id").isNotNull() & F.col("food_id").isNotNull()),
-                      ["location_id", "food_id"])
-    cities = city_labels(dim_locations)
+    placed = orders.where(F.col("food_id").isNotNull()).join(city_labels(dim_locations), "location_id")
     cats = dim_dish.select(F.col("dish_id").alias("food_id"), "category")
-    g = merge_by(per.join(cities, "location_id").join(cats, "food_id"), ["city", "category"])
+    g = merge_by(measures_by(placed, ["city", "food_id"]).join(cats, "food_id"), ["city", "category"])
     g = g.withColumn("_city", F.sum("n_orders").over(Window.partitionBy("city")))
     return g.select("city", "category", "n_orders", F.col("revenue").cast(MONEY).alias("revenue"),
                     percent("n_orders", "_city").alias("order_share"))
@@ -312,23 +305,22 @@ def restaurant_weekday_profile(orders: DataFrame, dim_restaurants: DataFrame, di
     ``pct_of_restaurant`` is the weekday's share of the restaurant's orders,
     ``pct_overall`` the weekday's share of all orders, and ``lift_pct`` their
     difference in points: restaurants whose demand peaks on other days than
-    the market stand out. The fact is summed per (restaurant, date) first;
+    the market stand out. The fact is summed per (restaurant, weekday) first;
     each restaurant then holds at most seven rows, and the overall weekday
     totals are seven rows.
     """
-    per = measures_by(orders.where(F.col("restaurant_id").isNotNull() & F.col("date_id").isNotNull()),
-                      ["restaurant_id", "date_id"])
-    days = date_lookup(dim_date).select("date_id", "day_of_week")
-    g = merge_by(per.join(days, "date_id").join(restaurant_labels(dim_restaurants), "restaurant_id"),
+    per = measures_by_calendar(orders, "restaurant_id", date_lookup(dim_date), ["day_of_week"])
+    g = merge_by(per.join(restaurant_labels(dim_restaurants), "restaurant_id"),
                  ["restaurant_name", "day_of_week"])
     overall = F.broadcast(g.groupBy("day_of_week").agg(F.sum("n_orders").alias("_day"))
                           .withColumn("_all", F.sum("_day").over(Window.partitionBy())))  # seven rows
     g = g.withColumn("_restaurant", F.sum("n_orders").over(Window.partitionBy("restaurant_name"))).join(
         overall, "day_of_week")
-    mine, market = share_2dp("n_orders", "_restaurant"), share_2dp("_day", "_all")
+    n, mine, day, all_ = (F.col(c).cast("decimal(19,0)") for c in ("n_orders", "_restaurant", "_day", "_all"))
+    gap = round_ratio((n * all_ - day * mine) * 100, mine * all_, 2, num_scale=0)  # exact, rounded once
     return g.select("restaurant_name", "day_of_week", F.col("n_orders").alias("order_counts"),
-                    mine.alias("pct_of_restaurant"), market.alias("pct_overall"),
-                    F.round(mine - market, 2).alias("lift_pct"))
+                    share_2dp("n_orders", "_restaurant").alias("pct_of_restaurant"),
+                    share_2dp("_day", "_all").alias("pct_overall"), gap.alias("lift_pct"))
 
 
 def dish_rating_trend(orders: DataFrame, dim_dish: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -337,13 +329,11 @@ def dish_rating_trend(orders: DataFrame, dim_dish: DataFrame, dim_date: DataFram
     ``rating_change`` is the exact difference of the two means rounded to two
     places, NULL when the dish had no rated order in the previous calendar
     month. Dishes whose ratings slip show a negative change. The fact is summed
-    per (dish, date) first; the previous month is found by an equi-join of the
+    per (dish, month) first; the previous month is found by an equi-join of the
     (dish, month) rows with themselves shifted by one month, not by a window.
     """
     months = date_lookup(dim_date).select("date_id", (F.col("year") * 12 + F.col("month") - 1).alias("mi"))
-    per = measures_by(orders.where(F.col("food_id").isNotNull() & F.col("date_id").isNotNull()),
-                      ["food_id", "date_id"])
-    m = (merge_by(per.join(months, "date_id"), [F.col("food_id").alias("dish_id"), "mi"])
+    m = (measures_by_calendar(orders, "food_id", months, ["mi"]).withColumnRenamed("food_id", "dish_id")
          .where(F.col("n_rating") > 0).select("dish_id", "mi", "rating_sum", "n_rating"))
     before = m.select("dish_id", (F.col("mi") + 1).alias("mi"),
                       F.col("rating_sum").alias("_prev_sum"), F.col("n_rating").alias("_prev_n"))

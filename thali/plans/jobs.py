@@ -324,7 +324,7 @@ def orphan_key_report(spark: SparkSession, star_dir: str) -> DataFrame:
 
 def validation_quarantine(spark: SparkSession, star_dir: str) -> DataFrame:
     star, orders = _star(spark, star_dir)
-    return Q.split_valid(orders, star)[1]
+    return Q.split_valid(Q.quarantine_reason(orders, star))[1]
 
 
 def current_orders_table(spark: SparkSession, star_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from thali import schema as S
 from thali.operators.current import current_orders
 from thali.operators.dates import enrich_dates
 from thali.operators.profiling import table_quality
-from thali.operators.quality import split_valid
+from thali.operators.quality import quarantine_reason, split_valid
 from thali.plans import eda as E
 from thali.plans import sql_reports as R
 from thali.sources import csv as C
@@ -136,7 +136,10 @@ def validate_orders(spark: SparkSession, star_dir: str, out_dir: str) -> DataFra
     current_path = os.path.join(out_dir, "_current_orders")
     _write(current_orders(star.fact_orders), current_path)
     orders = spark.read.schema(S.FACT_ORDERS).parquet(current_path)
-    valid, bad = split_valid(orders, star)
+    checked = quarantine_reason(orders, star)
+    checked_path = os.path.join(out_dir, "_checked_orders")
+    _write(checked, checked_path)
+    valid, bad = split_valid(spark.read.schema(checked.schema).parquet(checked_path))
     _write(valid, os.path.join(out_dir, "fact_orders_clean"))
     _write(bad, os.path.join(out_dir, "quarantine"))
     return spark.read.parquet(os.path.join(out_dir, "quarantine"))

@@ -20,9 +20,11 @@ d AS (SELECT day_of_week, sum(order_counts) AS day_n, sum(sum(order_counts)) OVE
 s AS (
   SELECT g.restaurant_name, g.day_of_week, g.order_counts,
          CAST((2 * 10000 * g.order_counts + sum(g.order_counts) OVER (PARTITION BY g.restaurant_name)) // (2 * sum(g.order_counts) OVER (PARTITION BY g.restaurant_name)) AS DOUBLE) / 100 AS pct_of_restaurant,
-         CAST((2 * 10000 * d.day_n + d.all_n) // (2 * d.all_n) AS DOUBLE) / 100 AS pct_overall
+         CAST((2 * 10000 * d.day_n + d.all_n) // (2 * d.all_n) AS DOUBLE) / 100 AS pct_overall,
+         10000 * (g.order_counts * d.all_n - d.day_n * sum(g.order_counts) OVER (PARTITION BY g.restaurant_name)) AS gap,
+         d.all_n * sum(g.order_counts) OVER (PARTITION BY g.restaurant_name) AS whole
   FROM g JOIN d ON g.day_of_week = d.day_of_week
 )
 SELECT restaurant_name, day_of_week, order_counts::BIGINT AS order_counts, pct_of_restaurant, pct_overall,
-       round(pct_of_restaurant - pct_overall, 2) AS lift_pct
+       CAST(sign(gap) * ((2 * abs(gap) + whole) // (2 * whole)) AS DOUBLE) / 100 AS lift_pct
 FROM s

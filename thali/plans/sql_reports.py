@@ -210,14 +210,11 @@ def city_restaurant_sales(orders: DataFrame, dim_locations: DataFrame,
                           dim_restaurants: DataFrame) -> DataFrame:
     """Merged measures per (canonical city, canonical restaurant name).
 
-    The fact is aggregated per (location_id, restaurant_id) pair before the two
-    dimension joins, so the hot restaurant is combined map-side.
+    Localities turn into cities before the sum: pairs of locality and restaurant
+    are nearly as many as orders, pairs of city and restaurant far fewer.
     """
-    pairs = measures_by(orders.where(F.col("location_id").isNotNull()
-                                     & F.col("restaurant_id").isNotNull()),
-                        ["location_id", "restaurant_id"])
-    cities = city_labels(dim_locations)
-    joined = pairs.join(cities, "location_id").join(restaurant_labels(dim_restaurants), "restaurant_id")
+    placed = orders.where(F.col("restaurant_id").isNotNull()).join(city_labels(dim_locations), "location_id")
+    joined = measures_by(placed, ["city", "restaurant_id"]).join(restaurant_labels(dim_restaurants), "restaurant_id")
     return merge_by(joined, ["city", "restaurant_name"])
 
 
