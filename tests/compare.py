@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-STAR = ("fact_orders", "dim_date", "dim_restaurants", "dim_locations", "dim_dish")
+TABLES = ("fact_orders", "dim_date", "dim_restaurants", "dim_locations", "dim_dish", "restaurant_outlets", "order_customers")
 
 
 def data_root() -> str:
@@ -21,12 +21,24 @@ def data_root() -> str:
     return root
 
 
-def duck(star_dir: str, sql: str) -> pd.DataFrame:
+def connect(star_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the order tables of a folder as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in STAR:
+    for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(star_dir, name + '.parquet')}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duck(star_dir: str, sql: str) -> pd.DataFrame:
+    return connect(star_dir).execute(sql).df()
+
+
+def column_types(star_dir: str, sql: str) -> list[str]:
+    """Types of the SQL's columns under Spark's names."""
+    names = {"varchar": "string", "integer": "int", "timestamp with time zone": "timestamp"}
+    found = [str(t).lower() for t in connect(star_dir).sql(sql).types]
+    return [names.get(t, t) for t in found]
 
 
 def _norm(v):
@@ -51,9 +63,9 @@ def _norm(v):
     return v
 
 
-def rows(df: pd.DataFrame) -> list[tuple]:
+def rows(df: pd.DataFrame, in_order: bool = False) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return out if in_order else sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
 def same_value(a, b, rel=1e-9, abs_=1e-9) -> bool:
@@ -67,9 +79,9 @@ def same_value(a, b, rel=1e-9, abs_=1e-9) -> bool:
     return a == b
 
 
-def assert_same(spark_df: pd.DataFrame, ref_df: pd.DataFrame, rel=1e-9) -> None:
+def assert_same(spark_df: pd.DataFrame, ref_df: pd.DataFrame, rel=1e-9, in_order: bool = False) -> None:
     assert list(spark_df.columns) == list(ref_df.columns), (list(spark_df.columns), list(ref_df.columns))
-    a, b = rows(spark_df), rows(ref_df)
+    a, b = rows(spark_df, in_order), rows(ref_df, in_order)
     assert len(a) == len(b), f"{len(a)} rows against {len(b)}"
     for i, (x, y) in enumerate(zip(a, b)):
         assert all(same_value(p, q, rel) for p, q in zip(x, y)), f"row {i}: {x} != {y}"

@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns exactly what DuckDB returns for that SQL."""
+"""Every report with reference SQL returns what DuckDB returns for that SQL: columns, types, rows and any order it states."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from compare import assert_same, data_root, duck
+from compare import assert_same, column_types, data_root, duck
 from thali.plans import jobs
 from thali.plans.reference_sql import available, reference_sql
 
@@ -29,5 +29,6 @@ def _dirs() -> list[str]:
 def test_report_matches_reference_sql(spark, name):
     job = getattr(jobs, JOB_FOR.get(name, name))
     for star_dir in _dirs():
-        got = job(spark, star_dir).toPandas()
-        assert_same(got, duck(star_dir, reference_sql(name)))
+        sql, got = reference_sql(name), job(spark, star_dir)
+        assert [t for _, t in got.dtypes] == column_types(star_dir, sql)
+        assert_same(got.toPandas(), duck(star_dir, sql), in_order="\nORDER BY" in sql)

@@ -15,10 +15,12 @@ from thali.operators.current import current_orders
 from thali.operators.dates import enrich_dates
 from thali.operators.labels import canonical_names, name_clusters
 from thali.plans import analyses as A
+from thali.plans import customers as C
 from thali.plans import eda as E
+from thali.plans import markets as M
 from thali.plans import order_reports as O
 from thali.plans import sql_reports as R
-from thali.sources.star import Star, load_star
+from thali.sources.star import Star, load_star, read_table
 
 
 def _star(spark: SparkSession, star_dir: str) -> tuple[Star, DataFrame]:
@@ -413,3 +415,44 @@ def restaurant_weekday_profile(spark: SparkSession, star_dir: str) -> DataFrame:
 def dish_rating_trend(spark: SparkSession, star_dir: str) -> DataFrame:
     star, orders = _star(spark, star_dir)
     return A.dish_rating_trend(orders, star.dim_dish, star.dim_date)
+
+
+def customer_cohort_retention(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return C.customer_cohort_retention(orders, read_table(spark, star_dir, "order_customers"), star.dim_date)
+
+
+def category_repeat_customers(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return C.category_repeat_customers(orders, read_table(spark, star_dir, "order_customers"), star.dim_date, star.dim_dish)
+
+
+def category_rating_trend(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return M.category_rating_trend(orders, star.dim_dish, star.dim_date)
+
+
+def monthly_close_restatement(spark: SparkSession, star_dir: str) -> DataFrame:
+    star = load_star(spark, star_dir)
+    return M.monthly_close_restatement(star.fact_orders, star.dim_date)
+
+
+def monthly_revenue_drivers(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return M.monthly_revenue_drivers(orders, star.dim_locations, star.dim_dish, star.dim_date)
+
+
+def sales_mart(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return M.sales_mart(orders, star.dim_locations, star.dim_dish, star.dim_date)
+
+
+def restaurant_weekday_vs_city(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return M.restaurant_weekday_vs_city(orders, star.dim_restaurants, star.dim_locations, star.dim_date,
+                                        read_table(spark, star_dir, "restaurant_outlets"))
+
+
+def city_demand_forecast(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return M.city_demand_forecast(orders, star.dim_locations, star.dim_date)

@@ -19,6 +19,7 @@ from thali import schema as S
 from thali.operators.current import current_orders
 from thali.operators.dates import enrich_dates
 from thali.operators.profiling import table_quality
+from thali.plans.markets import sales_mart
 from thali.operators.quality import quarantine_reason, split_valid
 from thali.plans import eda as E
 from thali.plans import sql_reports as R
@@ -144,3 +145,13 @@ def validate_orders(spark: SparkSession, star_dir: str, out_dir: str) -> DataFra
     _write(bad, os.path.join(out_dir, "quarantine"))
     return spark.read.parquet(os.path.join(out_dir, "quarantine"))
 
+
+def write_sales_mart(spark: SparkSession, star_dir: str, mart_path: str) -> DataFrame:
+    """Write the daily sales mart to ``mart_path``, replacing what an earlier run wrote there, and return it.
+
+    Rows lie in date order, so a dashboard that filters by date reads few of them.
+    """
+    star = load_star(spark, star_dir)
+    mart = sales_mart(current_orders(star.fact_orders), star.dim_locations, star.dim_dish, star.dim_date)
+    _write(mart.sort("order_date"), mart_path)
+    return spark.read.schema(mart.schema).parquet(mart_path)

@@ -51,6 +51,20 @@ STAR_TABLES = {
     "dim_dish": DIM_DISH,
 }
 
+RESTAURANT_OUTLETS = T.StructType([
+    T.StructField("outlet_id", T.LongType()),
+    T.StructField("restaurant_id", T.LongType()),
+    T.StructField("location_id", T.LongType()),
+])
+
+ORDER_CUSTOMERS = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+])
+
+# Tables beside the star: where restaurants stand, and who placed an order.
+SIDE_TABLES = {"restaurant_outlets": RESTAURANT_OUTLETS, "order_customers": ORDER_CUSTOMERS}
+
 # The fact's foreign keys: fact column -> (dimension table, dimension key).
 FOREIGN_KEYS = {
     "date_id": ("dim_date", "date_id"),

@@ -11,12 +11,12 @@ from thali import schema as S
 
 
 def read_table(spark: SparkSession, star_dir: str, name: str) -> DataFrame:
-    """Read one star table from ``<star_dir>/<name>.parquet`` with its declared schema.
+    """Read one table of the star or beside it from ``<star_dir>/<name>.parquet`` with its declared schema.
 
     Declaring the schema skips footer inference and makes a type drift in the
     landed files fail at read time instead of deep inside a report.
     """
-    return spark.read.schema(S.STAR_TABLES[name]).parquet(os.path.join(star_dir, f"{name}.parquet"))
+    return spark.read.schema((S.STAR_TABLES | S.SIDE_TABLES)[name]).parquet(os.path.join(star_dir, f"{name}.parquet"))
 
 
 @dataclass(frozen=True)
