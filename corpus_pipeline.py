@@ -40,8 +40,11 @@ def secret_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its place in a training window."""
-    return packing.pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), end_id=1, capacity=2048)
+    """Every piece of every document with its place in a training window.
+
+    Workers still hold memory from earlier stages, so fewer words are kept at hand.
+    """
+    return packing.pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), end_id=1, capacity=2048, most_words=250_000)
 
 
 STAGES = [

@@ -67,9 +67,9 @@ def plan_windows(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[
     return plan
 
 
-def _pieces(tokenizer: str, end_id: int, capacity: int):
+def _pieces(tokenizer: str, end_id: int, capacity: int, most_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = text_encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, shard = text_encoder(tokenizer, most_words), TaskContext.get().partitionId()
         end, seen = np.array([end_id], dtype="<u4").tobytes(), defaultdict(int)
         for batch in batches:
             rows = []
@@ -123,7 +123,8 @@ def _placing(plan: list[tuple[int, dict[int, int]]]):
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048,
+                   most_words: int = 1_000_000) -> DataFrame:
     """One row per piece of every document, with the window (``sequence_id``) and ``offset`` it takes.
 
     A document's ids are those of its whole text and ``end_id``; a missing or
@@ -132,10 +133,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     integers. Equal documents and equal or missing ``doc_id`` values each keep
     their own pieces; other columns are ignored; no documents give no rows.
     Windows are filled from offset 0 without gaps; only space at their end is
-    padding.
+    padding. A task keeps the ids of at most ``most_words`` words at hand: fewer
+    take less memory and more time.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    pieces = shared_table(texts.mapInArrow(_pieces(tokenizer, end_id, capacity), _PIECE), "pieces")
+    pieces = shared_table(texts.mapInArrow(_pieces(tokenizer, end_id, capacity, most_words), _PIECE), "pieces")
     # A piece's rank among all of its length: its rank in the shard that wrote it, after those of earlier shards.
     shards = pieces.groupBy("length", "shard").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("shard")) - F.col("n")

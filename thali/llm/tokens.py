@@ -35,15 +35,14 @@ def _byte_characters() -> list[str]:
 class _Pieces(dict):
     """Little-endian 32-bit ids of each piece of text; a piece is encoded when it is first looked up."""
 
-    LIMIT = 1_000_000
-
-    def __init__(self, tokenizer, prefix: str, whole: bool):
+    def __init__(self, tokenizer, prefix: str, whole: bool, most: int):
         super().__init__()
+        self.most = most
         self.tokenizer, self.prefix, self.whole = tokenizer, prefix, whole
         self.model, self.characters = tokenizer.model, dict(enumerate(_byte_characters()))
 
     def __missing__(self, piece: str):
-        if len(self) >= self.LIMIT:
+        if len(self) >= self.most:
             self.clear()
         letters = piece.rstrip(_SIGNS)
         if self.whole:
@@ -79,10 +78,10 @@ class TextEncoder:
     line break between two visible characters, so a text's ids are those of
     its words in order. Texts with runs of white space are split at the safe
     gaps only. What a worker has encoded is kept in a dictionary
-    that starts anew when it is full; this changes speed, never ids.
+    that starts anew when it holds ``most_words``; this changes speed and memory, never ids.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
@@ -90,9 +89,9 @@ class TextEncoder:
         tokenizer.no_padding()
         self.size = tokenizer.get_vocab_size()
         self._tokenizer = tokenizer
-        self._first, self._rest = _Pieces(tokenizer, "", False), _Pieces(tokenizer, " ", False)
+        self._first, self._rest = (_Pieces(tokenizer, p, False, most_words) for p in ("", " "))
         self._break = self._first._encode("\n")
-        self._first_run, self._rest_run = _Pieces(tokenizer, "", True), _Pieces(tokenizer, " ", True)
+        self._first_run, self._rest_run = (_Pieces(tokenizer, p, True, most_words) for p in ("", " "))
 
     def encode_bytes(self, text: str | None) -> bytes:
         """Ids as little-endian 32-bit integers; none for an empty or missing text."""
@@ -127,6 +126,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
-    """One encoder per worker process and tokenizer file."""
-    return TextEncoder(path)
+def text_encoder(path: str, most_words: int = 1_000_000) -> TextEncoder:
+    """One encoder per worker process, tokenizer file and bound on the words kept."""
+    return TextEncoder(path, most_words)
