@@ -154,6 +154,22 @@ def test_license_notices_are_found_whole_and_slightly_changed(spark):
     assert found == {(0, "MIT permission"), (1, "MIT permission"), (3, "MIT")} or found == {(0, "MIT permission"), (3, "MIT")}
 
 
+def test_short_license_notices_are_found_in_their_customary_wordings():
+    find = license_scan.NoticeFinder(license_scan.NOTICES).find
+    wordings = {
+        "All rights reserved.": "All rights reserved", "© 2020 Someone. ALL RIGHTS RESERVED": "All rights reserved",
+        "Distributed under the MIT License.": "MIT", "available under the terms of the MIT licence": "MIT",
+        "Released under the MIT License.": "MIT", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "Distributed under the Apache License, Version 2.0.": "Apache-2.0", "This text is under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Code is available under the GPLv3.": "GPL-3.0", "Published under the 3-clause BSD license": "BSD"}
+    for text, name in wordings.items():
+        assert [hit[0] for hit in find(text.encode())] == [name], text
+        assert [hit[0] for hit in find(f"{sentences(1, 40)}\n{text}\n{sentences(2, 40)}".encode())] == [name], text
+    assert find(b"Released under the MIT License.") == [("MIT", 0, 5, 1.0)]
+    assert find(b"All rights reserved. All rights reserved.") == [("All rights reserved", 0, 3, 1.0), ("All rights reserved", 3, 6, 1.0)]
+    assert find(b"all rights were reserved; he studied under MIT teachers") == []
+
+
 def test_fingerprints_follow_edits(spark):
     docs = odd_documents(spark).dropDuplicates(["doc_id"])
     rows = {r.doc_id: r for r in syncmers.fingerprint_with_edits(clashing(docs)).collect()}

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,32 +17,52 @@ BANDS = 40
 _SIGNS = bytes(b for b in range(128) if not chr(b).isalnum())
 _PLAIN = bytes.maketrans(_SIGNS, b" " * len(_SIGNS))
 
-# Customary notices of common licenses.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+
+
+def _brief(*names: str, identifiers: Sequence[str] = ()) -> list[str]:
+    """The ways in which texts briefly say that they are under a license with one of these names."""
+    return [*(f"{before} {name}" for name in names for before in ("under", "under the", "under a", "under an", "terms of the")),
+            *(f"SPDX-License-Identifier: {name}" for name in identifiers)]
+
+
+# Customary notices of common licenses, some in several wordings.
+NOTICES: dict[str, str | list[str]] = {
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", *_brief(
+        "Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0", identifiers=["Apache-2.0"])],
     "Apache-2.0 header": (
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at"),
-    "MIT": "Released under the MIT License.",
+    "MIT": ["Released under the MIT License.", "Licensed under MIT", "The MIT License (MIT)", "MIT License Copyright",
+            *_brief("MIT License", identifiers=["MIT"])],
     "MIT permission": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", *_brief(
+        "GNU General Public License, version 3", "GNU General Public License v3", "GNU GPL version 3", "GNU GPL v3",
+        "GNU GPLv3", "GPL version 3", "GPL v3", "GPLv3", "GPL 3.0", identifiers=["GPL-3.0"])],
     "GPL header": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation"),
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "BSD": (
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", *_brief(
+        "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0", identifiers=["CC-BY-NC-4.0"])],
+    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", *_brief(
+        "CC BY 4.0", "Creative Commons Attribution 4.0", identifiers=["CC-BY-4.0"])],
+    "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met"),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "the following conditions are met",
+        *_brief("BSD License", "BSD 3-Clause", "BSD 2-Clause", "3-Clause BSD", "2-Clause BSD", "New BSD License",
+                "Simplified BSD License", identifiers=["BSD-3-Clause", "BSD-2-Clause"])],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", *_brief(
+        "Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0",
+        identifiers=["MPL-2.0"])],
+    "All rights reserved": ["All rights reserved.", "All rights are reserved.", "Alle Rechte vorbehalten.",
+                            "Tous droits réservés.", "Todos los derechos reservados."],
 }
 
 
 def notice_words(text: bytes) -> list[bytes]:
-    """Lower-case words of a UTF-8 text; ASCII signs part words."""
-    return text.translate(_PLAIN).lower().split()
+    """Lower-case words of a UTF-8 text; ASCII signs part words, and "licence" is spelled "license"."""
+    return text.translate(_PLAIN).lower().replace(b"licence", b"license").split()
 
 
 def _mixed(codes: np.ndarray) -> np.ndarray:
@@ -53,44 +74,77 @@ def _mixed(codes: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _joined(spans: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+    """Spans (first word, end word, share) in order, those that overlap as one with the largest share."""
+    out: list[tuple[int, int, float]] = []
+    for first, end, share in sorted(spans):
+        if out and first < out[-1][1]:
+            first, end, share = out[-1][0], max(end, out[-1][1]), max(share, out.pop()[2])
+        out.append((first, end, share))
+    return out
+
+
 class NoticeFinder:
-    """Looks for the templates in ``notices`` (name to text), each of at least five words."""
+    """Looks for the templates in ``notices``: name to text, or to several wordings.
+
+    A wording shorter than a shingle counts as one shingle of its own length, so it is found only whole.
+    """
 
-    def __init__(self, notices: Mapping[str, str], least_share: float = 0.8):
-        words = {name: notice_words(text.encode()) for name, text in notices.items()}
-        if short := [name for name, w in words.items() if len(w) < SHINGLE_WORDS]:
-            raise ValueError(f"fewer than {SHINGLE_WORDS} words: {', '.join(short)}")
-        self.index = {w: k for k, w in enumerate(sorted({w for ws in words.values() for w in ws}), 1)}
+    def __init__(self, notices: Mapping[str, str | Sequence[str]], least_share: float = 0.8):
+        wordings = [(name, notice_words(text.encode())) for name, texts in notices.items()
+                    for text in ([texts] if isinstance(texts, str) else texts)]
+        if empty := [name for name, ws in wordings if not ws]:
+            raise ValueError(f"no words: {', '.join(empty)}")
+        self.index = {w: k for k, w in enumerate(sorted({w for _, ws in wordings for w in ws}), 1)}
         if (len(self.index) + 1) ** SHINGLE_WORDS >= 1 << 63:
             raise ValueError("the notices hold too many different words")
         self.least_share = least_share
         self.templates = []
-        for name, ws in words.items():
-            codes = np.unique(self._codes(ws)[0])
-            self.templates.append((name, codes, _mixed(codes).min(axis=1), 1 << (len(ws) - SHINGLE_WORDS).bit_length()))
-
-    def _codes(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """An exact number for each shingle made of template words only, and the word it starts at."""
+        self.phrases: dict[int, set[str]] = defaultdict(set)
+        for name, ws in wordings:
+            codes = np.unique(self._codes(self._ids(ws), min(len(ws), SHINGLE_WORDS))[0])
+            if len(ws) < SHINGLE_WORDS:
+                self.phrases[int(codes[0])].add(name)
+            else:
+                self.templates.append((name, codes, _mixed(codes).min(axis=1), 1 << (len(ws) - SHINGLE_WORDS).bit_length()))
+        self.shingles = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *(own for _, own, _, _ in self.templates)]))
+        self.phrase_codes = np.array(sorted(self.phrases), dtype=np.int64)
+        self.phrase_sizes = sorted({len(ws) for _, ws in wordings if len(ws) < SHINGLE_WORDS})
+
+    def _ids(self, words: list[bytes]) -> np.ndarray:
+        """A number for each word, 0 for one that no template has."""
         get = self.index.get
-        ids = np.array([get(w, 0) for w in words], dtype=np.int64)
-        n = len(ids) - SHINGLE_WORDS + 1
+        return np.array([get(w, 0) for w in words], dtype=np.int64)
+
+    def _codes(self, ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """An exact number for each run of ``size`` template words, and the word it starts at. Runs of other sizes have others."""
+        n = len(ids) - size + 1
         if n < 1:
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         known = np.cumsum(np.append(0, ids > 0))
-        at = np.flatnonzero(known[SHINGLE_WORDS:] - known[:n] == SHINGLE_WORDS)
+        at = np.flatnonzero(known[size:] - known[:n] == size)
         codes = np.zeros(len(at), dtype=np.int64)
-        for k in range(SHINGLE_WORDS):
+        for k in range(size):
             codes = codes * (len(self.index) + 1) + ids[at + k]
         return codes, at
 
     def find(self, text: bytes | None) -> list[tuple[str, int, int, float]]:
         """Notices in a text: name, first word, end word, and the share of the template's shingles found."""
-        codes, at = self._codes(notice_words(text or b""))
-        if not len(codes):
-            return []
-        hashes, found = _mixed(codes), []
-        for name, own, signature, step in self.templates:
-            spans: list[list] = []
+        ids = self._ids(notice_words(text or b""))
+        spans: dict[str, list[tuple[int, int, float]]] = defaultdict(list)
+        for size in self.phrase_sizes:
+            codes, at = self._codes(ids, size)
+            for k in np.flatnonzero(np.isin(codes, self.phrase_codes)).tolist():
+                for name in self.phrases[int(codes[k])]:
+                    spans[name].append((int(at[k]), int(at[k]) + size, 1.0))
+        codes, at = self._codes(ids, SHINGLE_WORDS)
+        # Most texts share no shingle with any template, and the others with few.
+        shared = codes[np.isin(codes, self.shingles)]
+        if len(shared):
+            hashes = _mixed(codes)
+        for name, own, signature, step in self.templates if len(shared) else []:
+            if not np.isin(own, shared).any():
+                continue
             # Windows of two steps begin at every step, so one of them holds any run of a step's length.
             for window in np.unique(np.concatenate([at // step, np.maximum(at // step - 1, 0)])).tolist():
                 a, b = np.searchsorted(at, [window * step, (window + 2) * step])
@@ -99,21 +153,17 @@ class NoticeFinder:
                 hit = np.isin(codes[a:b], own)
                 share = len(np.unique(codes[a:b][hit])) / len(own)
                 if share >= self.least_share:
-                    first, end = int(at[a:b][hit][0]), int(at[a:b][hit][-1]) + SHINGLE_WORDS
-                    if spans and first < spans[-1][1]:
-                        spans[-1] = [spans[-1][0], max(end, spans[-1][1]), max(share, spans[-1][2])]
-                    else:
-                        spans.append([first, end, share])
-            found += [(name, *span) for span in spans]
-        return found
+                    spans[name].append((int(at[a:b][hit][0]), int(at[a:b][hit][-1]) + SHINGLE_WORDS, share))
+        return [(name, *span) for name, found in spans.items() for span in _joined(found)]
 
 
-def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least_share: float = 0.8) -> DataFrame:
+def find_notices(docs: DataFrame, notices: Mapping[str, str | Sequence[str]] = NOTICES, least_share: float = 0.8) -> DataFrame:
     """One row per notice found in a whole text: ``license``, ``first_word``, ``end_word`` and the ``share`` of it.
 
     A notice counts as found if a window of the text holds at least
-    ``least_share`` of its five-word shingles. A notice that contains another is
-    reported beside it. Texts without one, missing and empty texts give no row;
+    ``least_share`` of its five-word shingles; one under five words must be there
+    whole. Wordings of the same notice that overlap are one find, and a notice
+    that contains another is reported beside it. Texts without one, missing and empty texts give no row;
     repeated rows are searched each; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
