@@ -145,6 +145,15 @@ def test_secrets_match_plain_regular_expressions(spark):
     assert masked[0] == "token = '[secret]' and [secret]" and masked[3] == SECRETS[3] and masked[20] is None
 
 
+def test_secrets_are_masked_by_each_rows_own_text(spark):
+    # The credentials are made up for this test.
+    texts = ["token = 'abcd1234efgh'", "a longer start, then password=zyxw9876vuts and more", "nothing to hide in this text at all", None]
+    masked = ["token = '[secret]'", "a longer start, then password=[secret] and more", *texts[2:]]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i in (None, 7) for t in [*texts, texts[0]]], SCHEMA)
+    rows = [(r.doc_id, r.text) for r in secret_scan.mask_secrets(clashing(docs), *holders()).collect()]
+    assert sorted(rows, key=str) == sorted(((i, t) for i in (None, 7) for t in [*masked, masked[0]]), key=str)
+
+
 def test_license_notices_are_found_whole_and_slightly_changed(spark):
     long = license_scan.NOTICES["MIT permission"]
     texts = [sentences(1, 40) + "\n" + long + "\n" + sentences(2, 40), long.replace("documentation", "manual"), sentences(3),

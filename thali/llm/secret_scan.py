@@ -19,6 +19,7 @@ HEX = ("hex", r"[0-9a-f]{32,}", 0, 32)
 # A long run with a digit: too common to be reported alone, so it counts only if a single owner has it.
 OWNED = ("owned", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{24,}", 0, 24)
 KINDS = [ASSIGN, ACCESS, HEX, OWNED]
+EXAMPLE_OWNERS = 3
 
 
 def _matches(text: Column, number: int) -> Column:
@@ -49,7 +50,7 @@ def _written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def find_secrets(docs: DataFrame, repository: Column, owner: Column, example_owners: int = 3) -> DataFrame:
+def find_secrets(docs: DataFrame, repository: Column, owner: Column, example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """One row per row of ``docs`` with the credentials in its whole text.
 
     ``spans`` lists (start, kind, end, value, owners, repositories, live) by start, then kind.
@@ -59,8 +60,13 @@ def find_secrets(docs: DataFrame, repository: Column, owner: Column, example_own
     owner or repository isn't counted. Missing and empty texts have no spans.
     Repeated rows keep a row each, numbered by ``row``.
     """
+    return _judged(docs, [F.col("doc_id").cast("long").alias("doc_id")], repository, owner, example_owners)
+
+
+def _judged(docs: DataFrame, keys: list[Column], repository: Column, owner: Column, example_owners: int) -> DataFrame:
+    """The ``row``, ``keys`` and ``spans`` of every row of ``docs``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), repository.cast("string").alias("repository"),
+    found = docs.select(*keys, repository.cast("string").alias("repository"),
                         owner.cast("string").alias("owner"),
                         F.concat(*(_matches(text, k) for k in range(len(KINDS)))).alias("found"))
     table = shared_table(found.withColumn("row", F.monotonically_increasing_id()), "secrets")
@@ -80,7 +86,7 @@ def find_secrets(docs: DataFrame, repository: Column, owner: Column, example_own
 
     by_row = by_row.withColumn("spans", F.filter("spans", listed))
     empty = F.array().cast(by_row.schema["spans"].dataType)
-    return (table.select("row", "doc_id").join(by_row, "row", "left")
+    return (table.drop("repository", "owner", "found").join(by_row, "row", "left")
             .withColumn("spans", F.coalesce("spans", empty)))
 
 
@@ -102,16 +108,18 @@ def secret_report(found: DataFrame) -> DataFrame:
 def mask_secrets(docs: DataFrame, repository: Column, owner: Column, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every live-looking credential replaced by ``mask``; widely copied examples stay.
 
-    Rows without one are unchanged. Spans that overlap are masked once. Rows
-    that share a ``doc_id`` must share their text too: they are masked alike.
+    Rows without one are unchanged. Spans that overlap are masked once. Each row
+    is masked by its own text's spans, also where a ``doc_id`` is missing or repeated.
     """
-    found = find_secrets(docs, repository, owner)
+    text = docs["text"]
+    # Equal texts have equal spans, so the text's hash tells which places are a row's own; the doc_id spreads copies.
+    doc_id, text_hash = docs["doc_id"].cast("long"), F.sha2(text.cast("string").cast("binary"), 256)
+    found = _judged(docs, [doc_id.alias("masked_id"), text_hash.alias("masked_hash")], repository, owner, EXAMPLE_OWNERS)
     live = F.filter("spans", lambda s: s["live"])
     # The value ends where its span does; what names it stays.
     values = F.transform(live, lambda s: F.struct((s["end"] - F.length(s["value"])).alias("start"), s["end"].alias("end")))
-    places = (found.where(F.size(live) > 0).groupBy(F.col("doc_id").alias("masked_id"))
+    places = (found.where(F.size(live) > 0).groupBy("masked_id", "masked_hash")
               .agg(F.first(F.array_sort(values)).alias("places")))
-    text = docs["text"]
 
     def step(state: Column, span: Column) -> Column:
         gap = text.substr((state["at"] + 1).cast("int"), F.greatest(span["start"] - state["at"], F.lit(0)).cast("int"))
@@ -121,6 +129,6 @@ def mask_secrets(docs: DataFrame, repository: Column, owner: Column, mask: str =
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
     masked = F.aggregate(places["places"], start, step, lambda s: F.concat(
         s["out"], text.substr((s["at"] + 1).cast("int"), F.length(text))))
-    joined = docs.join(places, docs["doc_id"].cast("long").eqNullSafe(places["masked_id"]), "left")
+    joined = docs.join(places, doc_id.eqNullSafe(places["masked_id"]) & (text_hash == places["masked_hash"]), "left")
     new_text = F.when(places["places"].isNull(), text).otherwise(masked).alias("text")
     return joined.select(*(new_text if c == "text" else docs[c] for c in docs.columns))
