@@ -198,3 +198,11 @@ def test_anchors_do_not_depend_on_what_stands_around_them():
     passage = sentences(7).encode()
     hashes = set(syncmers.anchors(passage)[0].tolist())
     assert len(hashes) > 20 and hashes <= set(syncmers.anchors(b"before it " + passage + b" after it")[0].tolist())
+
+
+def test_short_texts_without_syncmers_are_told_apart():
+    rng = random.Random(5)
+    for size in range(14, 28):
+        prints = [syncmers.fingerprint(bytes(rng.choices(range(97, 123), k=size))) for _ in range(20)]
+        assert all(prints) and {syncmers.likeness(prints[0], other) for other in prints[1:]} == {0.0}
+    assert syncmers.fingerprint(b"") == ""

@@ -40,11 +40,20 @@ def _run_codes(text: np.ndarray, size: int) -> np.ndarray:
 
 
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of all closed syncmers; a text shorter than a run is its own only anchor."""
+    """Hashes and positions of all closed syncmers; a text without any is its own only anchor."""
     data = np.frombuffer(text, dtype=np.uint8)
-    if len(data) < RUN:
+    at = _syncmers(data) if len(data) >= RUN else np.zeros(0, dtype=np.int64)
+    if not len(at):
         whole = int.from_bytes(hashlib.sha256(text).digest()[:4], "big")
         return np.array([whole] if text else [], dtype=np.uint64), np.zeros(min(len(text), 1), dtype=np.int64)
+    codes = np.zeros(len(at), dtype=np.uint64)
+    for k in range(RUN):
+        codes = codes * np.uint64(0x100000001B3) + data[at + k]
+    return _mixed(codes) >> np.uint64(32), at
+
+
+def _syncmers(data: np.ndarray) -> np.ndarray:
+    """Where the closed syncmers of a text of at least one run begin."""
     inner = _mixed(_run_codes(data, INNER))
     span = RUN - INNER + 1
     least, width = inner, 1
@@ -53,11 +62,7 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         least = np.minimum(least[:-step], least[step:])
         width += step
     n = len(least)
-    at = np.flatnonzero((inner[:n] == least) | (inner[span - 1:span - 1 + n] == least))
-    codes = np.zeros(len(at), dtype=np.uint64)
-    for k in range(RUN):
-        codes = codes * np.uint64(0x100000001B3) + data[at + k]
-    return _mixed(codes) >> np.uint64(32), at
+    return np.flatnonzero((inner[:n] == least) | (inner[span - 1:span - 1 + n] == least))
 
 
 def fingerprint(text: bytes) -> str:
