@@ -206,3 +206,12 @@ def test_short_texts_without_syncmers_are_told_apart():
         prints = [syncmers.fingerprint(bytes(rng.choices(range(97, 123), k=size))) for _ in range(20)]
         assert all(prints) and {syncmers.likeness(prints[0], other) for other in prints[1:]} == {0.0}
     assert syncmers.fingerprint(b"") == ""
+
+
+def test_long_texts_that_share_a_passage_have_common_anchors():
+    rng = random.Random(6)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(n))
+    for _ in range(10):
+        passage = words(50)
+        a, b = (syncmers.fingerprint(f"{words(2700)} {passage} {words(2700)}".encode()) for _ in range(2))
+        assert 0 < syncmers.likeness(a, b) < 0.1

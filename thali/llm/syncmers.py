@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 RUN = 16
 INNER = 5
+# At least so many anchors are kept, and all whose 32-bit hash is lower than KEPT_BELOW: an eighth of a long text's.
 ANCHORS = 64
+KEPT_BELOW = 1 << 29
 _ANCHOR_DIGITS = 16
 
 
@@ -69,15 +71,15 @@ def fingerprint(text: bytes) -> str:
     """The anchors with the smallest hashes, 16 hex digits each: hash and first position. Empty for an empty text."""
     hashes, at = anchors(text)
     hashes, first = np.unique(hashes, return_index=True)
-    pairs = hashes[:ANCHORS] << np.uint64(32) | np.minimum(at[first[:ANCHORS]], 0xFFFFFFFF).astype(np.uint64)
+    kept = max(ANCHORS, int((hashes < KEPT_BELOW).sum()))
+    pairs = hashes[:kept] << np.uint64(32) | np.minimum(at[first[:kept]], 0xFFFFFFFF).astype(np.uint64)
     return pairs.astype(">u8").tobytes().hex()
 
 
 def likeness(a: str, b: str) -> float:
     """Share (0 to 1) of anchors that two fingerprints have in common at one shift; 1 for equal fingerprints.
 
-    Only anchors up to the smaller of the two largest kept hashes are compared:
-    below it both fingerprints are complete.
+    Only anchors with hashes up to which both fingerprints are complete are compared.
     """
     if a == b:
         return 1.0
@@ -85,7 +87,7 @@ def likeness(a: str, b: str) -> float:
         return 0.0
     x, y = (np.frombuffer(bytes.fromhex(f), dtype=">u8").astype(np.uint64) for f in (a, b))
     hx, hy = x >> np.uint64(32), y >> np.uint64(32)
-    top = min(hx[-1] if len(x) == ANCHORS else 2 ** 32, hy[-1] if len(y) == ANCHORS else 2 ** 32)
+    top = min(2 ** 32 if len(h) < ANCHORS else max(int(h[-1]), KEPT_BELOW - 1) for h in (hx, hy))
     shared, i, j = np.intersect1d(hx, hy, assume_unique=True, return_indices=True)
     keep = shared <= top
     if not keep.any():
