@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thali.llm import (
-    license_scan, line_quality, packing, secret_scan, simhash, syncmers, token_counts, token_files, toxicity, word_encoding,
+    benchmark_leaks, filter_audit, license_scan, line_quality, packing, secret_scan, simhash, syncmers, token_counts,
+    token_files, toxicity, vector_codes, word_encoding,
 )
 from thali.llm.shared import read_table, shared_folder
 from thali.llm.tokens import tokenizer_file
@@ -86,3 +87,21 @@ def edit_robustness(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training windows of 2048 tokens."""
     return packing.pack_documents(documents(spark, folder), tokenizer_file(BYTE_TOKENIZER), end_id=1, capacity=2048)
+
+
+def contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items every document holds a run of ten words of, and how many of its words are in such runs."""
+    found = benchmark_leaks.find_leaks(documents(spark, folder), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), F.coalesce("longest.n_words", F.lit(0)).alias("longest_match"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes in every order they could run in, for each language."""
+    return filter_audit.audit_filters(documents(spark, folder), read_table(spark, folder, "labels"))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A sixteen-byte code for every vector, with its error."""
+    return vector_codes.code_report(read_table(spark, folder, "embeddings"))
