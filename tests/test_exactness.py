@@ -37,6 +37,16 @@ def test_a_price_equal_to_the_fence_is_no_outlier(spark):
     assert A.restaurant_high_value_orders(orders, names).where("n_high > 0").count() == 0
 
 
+def test_groups_of_any_size_rank_by_their_exact_mean(spark):
+    n = 10 ** 13
+    sums = {"a": ("30000000000000.00", n), "b": ("3.00", 1), "c": ("30000000000000.01", n), "d": ("29999999999999.99", n), "e": ("-1.00", 1),
+            "f": ("1.00", 3), "g": ("3333333333333.33", n), "few": ("9.00", 0)}
+    rows = [(name, max(n, 500), Decimal(total), n) for name, (total, n) in sums.items()]
+    groups = spark.createDataFrame(rows, "name string, n_orders long, revenue decimal(28,2), n_price long")
+    ranks = {r["name"]: (r["high"], r["low"]) for r in E.rank_by_mean(groups, 500, "high", "low").collect()}
+    assert ranks == {"c": (1, 7), "a": (2, 5), "b": (2, 5), "d": (4, 4), "f": (5, 3), "g": (6, 2), "e": (7, 1)}
+
+
 def test_constant_prices_have_no_correlation_and_no_line(spark):
     orders = (priced(spark, ["333.33"]).select(*[c for c in S.FACT_ORDERS.fieldNames() if c not in ("order_id", "rating")])
               .crossJoin(spark.range(1003).select(F.col("id").alias("order_id"), (1 + F.col("id") % 5).cast("decimal(2,1)").alias("rating")))

@@ -65,3 +65,19 @@ def round_money(x, places: int = 0) -> Column:
 def percent(part, whole) -> Column:
     """Unrounded ``100 * part / whole`` as a double; NULL for a zero or NULL whole."""
     return F.try_divide(_as_col(part).cast("double") * F.lit(100.0), _as_col(whole).cast("double"))
+
+
+def ratio_key(num, den, num_scale: int = 2) -> Column:
+    """A text that orders as the exact value of ``num / den`` does, and is equal only for equal ratios.
+
+    It spells the ratio with 36 decimals, which tells apart any two ratios of
+    counts up to 10 ** 18. A fixed amount is added first so that negative ratios
+    order too. NULL when either side is NULL or ``den`` is zero.
+    """
+    d = _as_col(den).cast(_INT)
+    d = F.when(d != 0, d)
+    parts, left = [], _units(num, num_scale).cast(_INT) + (d * F.lit(10 ** 18)).cast(_INT)
+    for _ in range(3):
+        parts.append(F.lpad(_int_div(left, d).cast("string"), 19, "0"))
+        left = ((left % d) * F.lit(10 ** 18)).cast(_INT)
+    return F.concat(*parts)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thali.functions.bands import whole_star_band
-from thali.functions.rounding import percent, round_ratio_half_even
+from thali.functions.rounding import percent, ratio_key, round_ratio_half_even
 from thali.operators.dates import date_lookup
 from thali.operators.persist import materialize
 from thali.operators.quantiles import box_stats, descending_rank, exact_quantiles, upper_fence
@@ -54,17 +54,24 @@ def category_sales_top(orders: DataFrame, dim_dish: DataFrame, k: int = 10) -> D
     return top_k(g, [F.desc("total_revenue"), F.asc("category")], k)
 
 
-def _by_mean(groups: DataFrame, min_orders: int) -> DataFrame:
-    """Groups with enough orders and a price, and the exact mean that ranks compare."""
-    exact = F.col("revenue").cast("decimal(28,2)") / F.col("n_price").cast("decimal(10,0)")
-    return groups.where((F.col("n_orders") >= min_orders) & (F.col("n_price") > 0)).withColumn("_mean", exact)
+def rank_by_mean(groups: DataFrame, min_orders: int, highest: str, lowest: str | None = None) -> DataFrame:
+    """Groups with enough orders and a price, with the rank of their mean price from the top and, if named, from the bottom.
+
+    Means are compared exactly, so only equal ones share a rank.
+    """
+    ranked = groups.where((F.col("n_orders") >= min_orders) & (F.col("n_price") > 0)).withColumn("_mean", ratio_key("revenue", "n_price"))
+    ranked = descending_rank(ranked, "_mean", name=highest)
+    if lowest:
+        reverse = F.translate("_mean", "0123456789", "9876543210")
+        ranked = descending_rank(ranked.withColumn("_reverse", reverse), "_reverse", name=lowest)
+    return ranked
 
 
 def restaurant_aov_ranking(orders: DataFrame, dim_restaurants: DataFrame, min_orders: int = 500) -> DataFrame:
     """Restaurant names (exact spelling) with at least ``min_orders`` orders, ranked by mean order value."""
     g = sales_through(orders, "restaurant_id", _named(dim_restaurants, "restaurant_id", "restaurant_name"),
                       "restaurant_id", ["restaurant_name"])
-    return descending_rank(_by_mean(g, min_orders), "_mean", name="aov_rank").select(
+    return rank_by_mean(g, min_orders, "aov_rank").select(
         "restaurant_name", F.col("n_orders").alias("order_count"), F.col("revenue").cast(MONEY).alias("total_revenue"),
         mean().alias("avg_order"), "aov_rank").orderBy("aov_rank", "restaurant_name")
 
@@ -72,8 +79,7 @@ def restaurant_aov_ranking(orders: DataFrame, dim_restaurants: DataFrame, min_or
 def category_aov_ranking(orders: DataFrame, dim_dish: DataFrame, min_orders: int = 500) -> DataFrame:
     """Menu categories with at least ``min_orders`` orders, ranked by mean order value from both ends."""
     g = sales_through(orders, "food_id", _named(dim_dish, "dish_id", "category", "food_id"), "food_id", ["category"])
-    high = descending_rank(_by_mean(g, min_orders), "_mean", name="highest_rank").withColumn("_minus", -F.col("_mean"))
-    return descending_rank(high, "_minus", name="lowest_rank").select(
+    return rank_by_mean(g, min_orders, "highest_rank", "lowest_rank").select(
         "category", F.col("n_orders").alias("total_orders"), F.col("revenue").cast(MONEY).alias("total_revenue"),
         mean().alias("avg_order_value"), "highest_rank", "lowest_rank").orderBy("highest_rank", "category")
 
