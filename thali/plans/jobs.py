@@ -15,6 +15,7 @@ from thali.operators.current import current_orders
 from thali.operators.dates import enrich_dates
 from thali.operators.labels import canonical_names, name_clusters
 from thali.plans import analyses as A
+from thali.plans import customer_habits as B
 from thali.plans import customers as C
 from thali.plans import eda as E
 from thali.plans import markets as M
@@ -456,3 +457,37 @@ def restaurant_weekday_vs_city(spark: SparkSession, star_dir: str) -> DataFrame:
 def city_demand_forecast(spark: SparkSession, star_dir: str) -> DataFrame:
     star, orders = _star(spark, star_dir)
     return M.city_demand_forecast(orders, star.dim_locations, star.dim_date)
+
+
+def _customer_star(spark: SparkSession, star_dir: str) -> tuple[Star, DataFrame, DataFrame]:
+    return *_star(spark, star_dir), read_table(spark, star_dir, "order_customers")
+
+
+def category_affinity(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders, buyers = _customer_star(spark, star_dir)
+    return B.category_affinity(orders, buyers, star.dim_dish)
+
+
+def customer_return_curve(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders, buyers = _customer_star(spark, star_dir)
+    return B.customer_return_curve(orders, buyers, star.dim_date)
+
+
+def customer_value_segments(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders, buyers = _customer_star(spark, star_dir)
+    return B.customer_value_segments(orders, buyers, star.dim_date)
+
+
+def returning_customers_rolling(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders, buyers = _customer_star(spark, star_dir)
+    return B.returning_customers_rolling(orders, buyers, star.dim_locations, star.dim_date)
+
+
+def customer_order_streaks(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders, buyers = _customer_star(spark, star_dir)
+    return B.customer_order_streaks(orders, buyers, star.dim_date)
+
+
+def category_next_order(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders, buyers = _customer_star(spark, star_dir)
+    return B.category_next_order(orders, buyers, star.dim_dish, star.dim_date)

@@ -108,8 +108,12 @@ def monthly_revenue_drivers(orders: DataFrame, dim_locations: DataFrame, dim_dis
 
 def sales_mart(orders: DataFrame, dim_locations: DataFrame, dim_dish: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Additive daily sales by date, state, city and menu category; unknown keys keep their orders under NULL."""
-    placed = (orders.join(date_lookup(dim_date).select("date_id", "order_date"), "date_id", "left")
-              .join(location_labels(dim_locations), "location_id", "left").join(_categories(dim_dish), "food_id", "left"))
+    return mart_rows(orders.join(date_lookup(dim_date).select("date_id", "order_date"), "date_id", "left"), dim_locations, dim_dish)
+
+
+def mart_rows(dated: DataFrame, dim_locations: DataFrame, dim_dish: DataFrame) -> DataFrame:
+    """The rows of :func:`sales_mart` for orders that already have their ``order_date``."""
+    placed = dated.join(location_labels(dim_locations), "location_id", "left").join(_categories(dim_dish), "food_id", "left")
     g = placed.groupBy("order_date", "state", "city", "category").agg(
         F.count(F.lit(1)).alias("total_orders"), F.count("price").alias("n_priced"), F.sum("price").alias("revenue"),
         F.count("rating").alias("n_rated"), F.sum("rating").alias("stars"),
