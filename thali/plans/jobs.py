@@ -14,12 +14,14 @@ from thali.operators import quality as Q
 from thali.operators.current import current_orders
 from thali.operators.dates import enrich_dates
 from thali.operators.labels import canonical_names, name_clusters
+from thali.operators.near_names import near_restaurant_names
 from thali.plans import analyses as A
 from thali.plans import customer_habits as B
 from thali.plans import customers as C
 from thali.plans import eda as E
 from thali.plans import markets as M
 from thali.plans import order_reports as O
+from thali.plans import price_moves as V
 from thali.plans import sql_reports as R
 from thali.sources.star import Star, load_star, read_table
 
@@ -491,3 +493,27 @@ def customer_order_streaks(spark: SparkSession, star_dir: str) -> DataFrame:
 def category_next_order(spark: SparkSession, star_dir: str) -> DataFrame:
     star, orders, buyers = _customer_star(spark, star_dir)
     return B.category_next_order(orders, buyers, star.dim_dish, star.dim_date)
+
+
+def dish_price_before_order(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return V.dish_price_before_order(orders, star.dim_date)
+
+
+def dish_price_change_points(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return V.dish_price_change_points(orders, star.dim_date)
+
+
+def menu_price_inflation(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return V.menu_price_inflation(orders, star.dim_dish, star.dim_date)
+
+
+def daily_sales_anomalies(spark: SparkSession, star_dir: str) -> DataFrame:
+    star, orders = _star(spark, star_dir)
+    return V.daily_sales_anomalies(orders, star.dim_locations, star.dim_date)
+
+
+def restaurant_name_near_matches(spark: SparkSession, star_dir: str) -> DataFrame:
+    return near_restaurant_names(load_star(spark, star_dir).dim_restaurants)
