@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -115,13 +116,37 @@ def test_line_labels_tell_tables_from_sentences(spark):
     model = line_quality.train_lines(docs, labels.where("doc_id < 150"))
     found = line_quality.judge_quality(clashing(docs), model).where("doc_id >= 150").collect()
     assert all(r.kept == (r.doc_id % 2 == 1) for r in found)
-    mixed = line_quality.line_features((sentences(900) + "\n" + table(901)).encode())[0]
-    assert line_quality.label_lines([mixed, []], model)[0].tolist() == [1] * 4 + [0] * 4
+    pages = [(sentences(k) + "\n" + table(k + 1) + "\n" + sentences(k + 2)).encode() for k in range(900, 930, 3)]
+    for labels in line_quality.label_lines([line_quality.line_features(page)[0] for page in pages] + [[]], model)[:-1]:
+        assert labels.tolist() == [1] * 4 + [0] * 4 + [1] * 4
+    assert line_quality.judge_quality(docs.limit(0), model).count() == 0
     odd = line_quality.judge_quality(odd_documents(spark), model).collect()
     assert len(odd) == len(ODD_TEXTS) + 1 and {r.base_failed for r in odd if r.doc_id < 8} == {True}
     assert line_quality.drop_bad_texts(clashing(odd_documents(spark)), model).count() == sum(r.kept for r in odd)
 
 
+def test_line_labels_are_the_likeliest_of_all_sequences():
+    rng = np.random.default_rng(4)
+    for _ in range(30):
+        model = line_quality.LineModel(rng.normal(size=line_quality.N_FEATURES), rng.normal(size=(2, 2)))
+        texts = [rng.normal(size=(int(rng.integers(0, 8)), line_quality.N_FEATURES)) for _ in range(6)]
+
+        def score(text: np.ndarray, labels: tuple) -> float:
+            return sum(label * (line @ model.weights) for line, label in zip(text, labels)) + sum(model.steps[a, b] for a, b in zip(labels, labels[1:]))
+
+        for text, found in zip(texts, line_quality.label_lines([list(map(tuple, t)) for t in texts], model)):
+            assert tuple(found) == max(itertools.product((0, 1), repeat=len(text)), key=lambda labels: score(text, labels))
+
+
+def test_training_sequences_use_every_line_and_change_labels():
+    texts = [np.arange(k, k + n)[:, None] for k, n in ((0, 7), (100, 2), (200, 0), (300, 3), (400, 30))]
+    sequences, labels = line_quality.joined_pieces(texts, np.array([1, 0, 1, 0, 1]))
+    found = {(int(line[0]), int(label)) for s, ls in zip(sequences, labels) for line, label in zip(s, ls)}
+    assert found == {(int(line[0]), int(k % 2 == 0)) for k, t in enumerate(texts) for line in t}
+    assert all(set(ls.tolist()) == {0, 1} for ls in labels)
+    assert line_quality.joined_pieces(texts[:1], np.array([1]))[1][0].tolist() == [1, 1, 1]
+
+
 # The credentials below are made up for this test.
 SECRETS = ["token = 'abcd1234efgh' and AKIAABCDEFGHIJKL12", "secret: token: abcdefghij 😀 Password=\"" + "0f" * 20 + "\"",
            "key zzzzzzzz-1111-YYYYYYYY-2222 once", "api_key=shared-example-value", "AKIA123 passwd=short"]

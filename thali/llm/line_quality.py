@@ -21,6 +21,7 @@ _NOT_UPPER = bytes(b for b in range(256) if not 65 <= b <= 90)
 _SIGNS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _DIGITS = b"0123456789"
 N_FEATURES = 9
+PIECE_LINES = 3
 
 
 class TextCounts(NamedTuple):
@@ -111,19 +112,39 @@ def _sum_exp(x: np.ndarray, axis: int) -> np.ndarray:
     return np.squeeze(top, axis) + np.log(np.exp(x - top).sum(axis=axis))
 
 
-def fit_lines(texts: list[list[tuple[float, ...]]], content: np.ndarray, rounds: int = 80) -> LineModel:
-    """Fit the field on texts given as their lines' features; all lines of a text carry the text's label."""
-    used = [i for i, t in enumerate(texts) if t]
-    if not used:
+def joined_pieces(texts: list[np.ndarray], good: np.ndarray, lines: int = PIECE_LINES) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Training sequences that change from content to boilerplate or back, and the label of each of their lines.
+
+    Labels are known for whole texts only. So texts are cut into pieces of a few
+    lines, and each piece of a good text is joined to one of a bad text, in
+    either order. Pieces of the rarer kind are used more than once.
+    """
+    rng = np.random.default_rng(0)
+    pieces = [[t[k:k + lines] for t, g in zip(texts, good) if g == label for k in range(0, len(t), lines)] for label in (0, 1)]
+    if not all(pieces):
+        alone = [(piece, label) for label in (0, 1) for piece in pieces[label]]
+        return [piece for piece, _ in alone], [np.full(len(piece), label) for piece, label in alone]
+    sequences, labels = [], []
+    orders = [rng.permutation(len(found)) for found in pieces]
+    for number in range(max(map(len, pieces))):
+        parts = [(pieces[label][orders[label][number % len(pieces[label])]], label) for label in ((0, 1) if number % 2 else (1, 0))]
+        sequences.append(np.concatenate([piece for piece, _ in parts]))
+        labels.append(np.concatenate([np.full(len(piece), label) for piece, label in parts]))
+    return sequences, labels
+
+
+def fit_lines(sequences: list[np.ndarray], labels: list[np.ndarray], rounds: int = 80) -> LineModel:
+    """Fit the field on sequences given as their lines' features, none empty, with a label for each line."""
+    if not sequences:
         return LineModel(np.eye(1, N_FEATURES)[0], np.zeros((2, 2)))
-    lengths = np.array([len(texts[i]) for i in used])
+    lengths = np.array([len(t) for t in sequences])
     first = np.cumsum(lengths) - lengths
-    features = np.array([f for i in used for f in texts[i]])
-    label = np.repeat(np.asarray(content, dtype=int)[used], lengths)
+    features, label = np.concatenate(sequences), np.concatenate(labels)
+    seen = np.zeros((2, 2))
+    for own in labels:
+        np.add.at(seen, (own[:-1], own[1:]), 1)
     order, active = _by_position(lengths)
     first = first[order]
-    # Changes seen in training: a text's lines share its label, so all are from a label to itself.
-    seen = np.diag([float((label == k).sum() - sum(np.asarray(content, dtype=int)[used] == k)) for k in (0, 1)])
     weights, steps = np.zeros(N_FEATURES), np.zeros((2, 2))
     moments = np.zeros((2, N_FEATURES + 4))
     n = len(label)
@@ -174,25 +195,35 @@ def label_lines(texts: list[list[tuple[float, ...]]], model: LineModel) -> list[
     return np.split(labels, starts[1:])
 
 
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [np.array(line_features(t.as_py() or b"")[0], dtype=np.float32).tobytes() for t in batch.column(0)]
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1)], ["features", "good"])
+
+
 def train_lines(docs: DataFrame, labels: DataFrame, sample_rows: int = 3_000) -> LineModel:
     """Fit on at most ``sample_rows`` documents with a ``quality`` label (1 good, 0 bad), taken by a hash of ``doc_id``.
 
-    Rows with a missing label, or whose document is missing, are left out.
+    Rows with a missing label, or whose document is missing, are left out. Only
+    the features of the texts' lines come together in the task that fits.
     """
     chosen = (labels.where("quality in (0, 1)").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     sample = (docs.select("doc_id", F.col("text").cast("string").cast("binary").alias("text"))
-              .join(F.broadcast(chosen), "doc_id").select("text", F.col("quality").cast("int")))
+              .join(F.broadcast(chosen), "doc_id").select("text", F.col("quality").cast("int"))
+              .mapInArrow(_features, "features binary, good int"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = sorted((text or b"", good) for batch in batches for text, good in zip(*(c.to_pylist() for c in batch.columns)))
-        model = fit_lines([line_features(text)[0] for text, _ in rows], np.array([good for _, good in rows]))
+        # Rows come in any order; the fit should not depend on it.
+        rows = sorted((found, good) for batch in batches for found, good in zip(*(c.to_pylist() for c in batch.columns)))
+        texts = [np.frombuffer(found, dtype=np.float32).reshape(-1, N_FEATURES) for found, _ in rows]
+        model = fit_lines(*joined_pieces(texts, np.array([good for _, good in rows])))
         yield pa.RecordBatch.from_arrays([pa.array([model.weights.tolist()]), pa.array([model.steps.ravel().tolist()])],
                                          ["weights", "steps"])
 
     row = sample.repartition(1).mapInArrow(fit, "weights array<double>, steps array<double>").first()
     if row is None:
-        return fit_lines([], np.zeros(0))
+        return fit_lines([], [])
     return LineModel(np.array(row["weights"]), np.array(row["steps"]).reshape(2, 2))
 
 
