@@ -13,9 +13,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Two steps alternate until nothing changes: each node hands its larger
     neighbours to its smallest neighbour, then each hands its smaller ones to
-    it. The number of rounds grows with the logarithm of the longest path, and
-    no step gathers a node's neighbours in one place. Every round is written to
-    the shared folder. Loops from a node to itself are ignored; no edges give no rows.
+    it. The number of rounds grows with the logarithm of the longest path. Every
+    step is written to the shared folder, so both sides of each join are plain
+    tables and Spark can split a node with very many neighbours over several
+    tasks. Loops from a node to itself are ignored; no edges give no rows.
     """
     def state(df: DataFrame) -> tuple:
         row = df.agg(F.count("*").alias("n"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)")).alias("h")).first()
@@ -27,9 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while (now := state(links)) != before and now[0]:
         before = now
         both = links.union(links.select("root", "node")).toDF("node", "other")
-        least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
-        up = both.where("other > node").join(least, "node").select(F.col("other").alias("node"), "root").distinct()
-        least = up.groupBy("node").agg(F.min("root").alias("least"))
+        least = shared_table(both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root")), "least")
+        up = shared_table(both.where("other > node").join(least, "node").select(F.col("other").alias("node"), "root").distinct(), "up")
+        least = shared_table(up.groupBy("node").agg(F.min("root").alias("least")), "least")
         down = up.join(least, "node")
         links = shared_table(down.select("node", F.col("least").alias("root"))
                              .union(down.where("root <> least").select("root", "least")).distinct(), "links")

@@ -2,30 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from thali.operators.persist import checkpoint_dir
+from thali.operators.persist import shared_folder, shared_table
+
+__all__ = ["read_table", "shared_folder", "shared_table"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new path for ``name`` under the session's shared checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def shared_table(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet into the shared folder and return it read back.
-
-    What follows reads the written files: nothing before them runs twice, and
-    an executor lost later takes nothing with it.
-    """
-    spark = df.sparkSession
-    path = shared_folder(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

@@ -164,7 +164,9 @@ def near_links(fps: DataFrame, max_bits: int = 3) -> DataFrame:
         raise ValueError("max_bits must be 0, 1, 2 or 3")
     if not max_bits:
         return fps.select(F.col("fp").alias("a"), F.col("fp").alias("b")).where(F.lit(False))
-    keys = fps.select("fp").distinct().mapInArrow(_balls(max_bits), "block byte, key long, fp long")
+    # Each row becomes up to 196, so the few rows there are now are dealt to many tasks first.
+    parts = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = fps.select("fp").distinct().repartition(parts, "fp").mapInArrow(_balls(max_bits), "block byte, key long, fp long")
     met = keys.repartition("block", "key").sortWithinPartitions("block", "key")
     return met.mapInArrow(_linking(max_bits), "a long, b long").distinct()
 
@@ -179,12 +181,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     ``doc_id`` is kept and names a component only if it has no other.
     """
     own = shared_table(fingerprints(docs, shingle_words), "fingerprints")
-    classes = own.groupBy("fp").agg(F.min("doc_id").alias("first_doc"))
+    classes = shared_table(own.groupBy("fp").agg(F.min("doc_id").alias("first_doc")), "classes")
     roots = connected_components(near_links(classes, max_bits))
-    rooted = (classes.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
-              .withColumn("root", F.coalesce("root", "fp")))
-    smallest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fp", "component_id")
+    # Joins between plain tables: a large group, or a text with very many copies, is split over several tasks.
+    rooted = shared_table(classes.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
+                          .withColumn("root", F.coalesce("root", "fp")), "rooted")
+    smallest = shared_table(rooted.groupBy("root").agg(F.min("first_doc").alias("component_id")), "smallest")
+    named = shared_table(rooted.join(smallest, "root").select("fp", "component_id"), "named")
     return own.join(named, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                                         "component_id")
 
@@ -192,7 +195,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    Rows that share a ``doc_id`` are one document and stay or go together.
+    Rows that share a ``doc_id`` are one document and stay or go together. So do
+    all rows without one: they go only if each is like some document with an id.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
