@@ -7,6 +7,8 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +77,8 @@ def _judged(docs: DataFrame, keys: list[Column], repository: Column, owner: Colu
     # One row per value, repository and owner before anything is counted, so a value copied everywhere stays small.
     held = spans.groupBy("hash", "repository", "owner").agg(F.lit(1).alias("one"))
     counts = held.groupBy("hash").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
+    # Joined as a plain table, so that a value which very many texts hold is split over several tasks.
+    counts = shared_table(counts, "secret-owners")
     judged = spans.join(counts, "hash").select("row", F.struct(
         "start", "kind", "end", "value", "owners", "repositories", (F.col("owners") < example_owners).alias("live")).alias("s"))
     by_row = judged.groupBy("row").agg(F.sort_array(F.collect_list("s")).alias("spans"))
@@ -111,6 +115,12 @@ def mask_secrets(docs: DataFrame, repository: Column, owner: Column, mask: str =
     Rows without one are unchanged. Spans that overlap are masked once. Each row
     is masked by its own text's spans, also where a ``doc_id`` is missing or repeated.
     """
+    holds = F.coalesce(reduce(Column.__or__, (F.col("text").cast("string").rlike(pattern) for _, pattern, _, _ in KINDS)), F.lit(False))
+    # Only texts that hold a candidate are compared and shuffled; the others pass by.
+    return _masked(docs.where(holds), repository, owner, mask).union(docs.where(~holds))
+
+
+def _masked(docs: DataFrame, repository: Column, owner: Column, mask: str) -> DataFrame:
     text = docs["text"]
     # Equal texts have equal spans, so the text's hash tells which places are a row's own; the doc_id spreads copies.
     doc_id, text_hash = docs["doc_id"].cast("long"), F.sha2(text.cast("string").cast("binary"), 256)
