@@ -30,6 +30,7 @@ _KINDS = [pa.int64(), pa.int32(), pa.int32(), pa.binary()]
 _WORDS, _ORDER, _TEXTS = 0, 1, 2
 # Texts that are compressed together.
 TEXTS_PER_ROW = 100
+MOST_KNOWN = 500_000
 
 
 def split_words(text: bytes, special: tuple[bytes, ...] = ()) -> list[bytes]:
@@ -75,9 +76,9 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, _KINDS)], _NAMES)
 
 
-def _splitting(special: tuple[bytes, ...], parts: int, chunk_words: int):
+def _splitting(special: tuple[bytes, ...], parts: int, chunk_words: int, chunk_length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, number = TaskContext.get().partitionId(), 0
+        task, number, length = TaskContext.get().partitionId(), 0, 0
         index: dict[bytes, int] = {}
         texts: list[tuple[int, np.ndarray]] = []
 
@@ -101,9 +102,10 @@ def _splitting(special: tuple[bytes, ...], parts: int, chunk_words: int):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = split_words(text.as_py() or b"", special)
                 texts.append((doc_id, np.array([index.setdefault(w, len(index)) for w in words], dtype="<u4")))
-                if len(index) >= chunk_words:
+                length += len(words)
+                if len(index) >= chunk_words or length >= chunk_length:
                     yield from chunk()
-                    index, texts, number = {}, [], number + 1
+                    index, texts, number, length = {}, [], number + 1, 0
         if texts:
             yield from chunk()
 
@@ -121,7 +123,8 @@ def _encoding(tokenizer: str):
         last = None
         for batch in batches:
             for row in batch.to_pylist():
-                if row["part"] != last:
+                # Words are forgotten now and then: encoding one again gives the same ids.
+                if row["part"] != last or len(known) > MOST_KNOWN:
                     known, last = {}, row["part"]
                 words = row["data"].split(b"\n")
                 new = [w for w in words if w not in known]
@@ -178,7 +181,7 @@ def _documents(rows: list[tuple]) -> pa.RecordBatch:
         ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids", "decoded"])
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: str, chunk_words: int = 400_000) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer: str, chunk_words: int = 400_000, chunk_length: int = 10_000_000) -> DataFrame:
     """Ids of every whole text and the text decoded from them, one row per document.
 
     ``ids`` are little-endian 32-bit integers, as ``encode(text,
@@ -187,7 +190,8 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, chunk_words: int = 400_00
     decoder: its pieces with a space between. Both come with their SHA-256. A
     missing text counts as empty. Repeated rows keep a row each; other columns
     are ignored. A chunk of texts ends with the document that brings it to
-    ``chunk_words`` distinct words, which bounds what a task holds.
+    ``chunk_words`` distinct words, or ``chunk_length`` words in all, which bounds
+    what a task holds.
     """
     from tokenizers import Tokenizer
 
@@ -197,7 +201,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, chunk_words: int = 400_00
     pieces = [vocabulary.id_to_token(i) or "" for i in range(vocabulary.get_vocab_size())]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
-    split = shared_table(texts.mapInArrow(_splitting(special, parts, chunk_words), _ROW), "words")
+    split = shared_table(texts.mapInArrow(_splitting(special, parts, chunk_words, chunk_length), _ROW), "words")
     encoded = (split.where(F.col("kind") == _WORDS).repartition("part").sortWithinPartitions("part")
                .mapInArrow(_encoding(tokenizer), _ROW))
     met = (encoded.union(split.where(F.col("kind") != _WORDS))
