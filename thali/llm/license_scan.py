@@ -18,7 +18,6 @@ _SIGNS = bytes(b for b in range(128) if not chr(b).isalnum())
 _PLAIN = bytes.maketrans(_SIGNS, b" " * len(_SIGNS))
 
 
-
 def _brief(*names: str, identifiers: Sequence[str] = ()) -> list[str]:
     """The ways in which texts briefly say that they are under a license with one of these names."""
     return [*(f"{before} {name}" for name in names for before in ("under", "under the", "under a", "under an", "terms of the")),
@@ -96,20 +95,33 @@ class NoticeFinder:
         if empty := [name for name, ws in wordings if not ws]:
             raise ValueError(f"no words: {', '.join(empty)}")
         self.index = {w: k for k, w in enumerate(sorted({w for _, ws in wordings for w in ws}), 1)}
-        if (len(self.index) + 1) ** SHINGLE_WORDS >= 1 << 63:
-            raise ValueError("the notices hold too many different words")
         self.least_share = least_share
+        self.prefixes = self._prefixes([self._ids(ws) for _, ws in wordings])
         self.templates = []
-        self.phrases: dict[int, set[str]] = defaultdict(set)
+        self.phrases: dict[tuple[int, int], set[str]] = defaultdict(set)
         for name, ws in wordings:
             codes = np.unique(self._codes(self._ids(ws), min(len(ws), SHINGLE_WORDS))[0])
             if len(ws) < SHINGLE_WORDS:
-                self.phrases[int(codes[0])].add(name)
+                self.phrases[len(ws), int(codes[0])].add(name)
             else:
                 self.templates.append((name, codes, _mixed(codes).min(axis=1), 1 << (len(ws) - SHINGLE_WORDS).bit_length()))
         self.shingles = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *(own for _, own, _, _ in self.templates)]))
-        self.phrase_codes = np.array(sorted(self.phrases), dtype=np.int64)
-        self.phrase_sizes = sorted({len(ws) for _, ws in wordings if len(ws) < SHINGLE_WORDS})
+        self.phrase_codes = {size: np.array(sorted(code for n, code in self.phrases if n == size), dtype=np.int64)
+                             for size in sorted({n for n, _ in self.phrases})}
+
+    def _prefixes(self, wordings: list[np.ndarray]) -> list[np.ndarray]:
+        """All beginnings of the runs of up to five words in the templates, by length from two words on.
+
+        A beginning is written as the place of the one a word shorter in its
+        list and the word that follows, which fits into 64 bits for any templates.
+        """
+        heads = wordings
+        found = []
+        for k in range(1, SHINGLE_WORDS):
+            keys = [head[:len(ws) - k] * (len(self.index) + 1) + ws[k:] for head, ws in zip(heads, wordings)]
+            found.append(np.unique(np.concatenate([np.zeros(1, dtype=np.int64), *keys])))  # no run has number 0
+            heads = [np.searchsorted(found[-1], key) + 1 for key in keys]
+        return found
 
     def _ids(self, words: list[bytes]) -> np.ndarray:
         """A number for each word, 0 for one that no template has."""
@@ -117,25 +129,33 @@ class NoticeFinder:
         return np.array([get(w, 0) for w in words], dtype=np.int64)
 
     def _codes(self, ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """An exact number for each run of ``size`` template words, and the word it starts at. Runs of other sizes have others."""
+        """A number for each run of ``size`` template words, and the word it starts at.
+
+        Runs that a template has get exact numbers from 1 up. All others are only
+        hashed, into negative numbers: they fill windows but never match.
+        """
         n = len(ids) - size + 1
         if n < 1:
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         known = np.cumsum(np.append(0, ids > 0))
         at = np.flatnonzero(known[size:] - known[:n] == size)
-        codes = np.zeros(len(at), dtype=np.int64)
-        for k in range(size):
-            codes = codes * (len(self.index) + 1) + ids[at + k]
+        codes = ids[at]
+        for k in range(1, size):
+            following, prefixes = ids[at + k], self.prefixes[k - 1]
+            key = codes * (len(self.index) + 1) + following
+            place = np.minimum(np.searchsorted(prefixes, key), len(prefixes) - 1)
+            other = ((codes * -0x61C8864680B583EB) ^ following) | np.int64(-2 ** 63)
+            codes = np.where((codes > 0) & (prefixes[place] == key), place + 1, other)
         return codes, at
 
     def find(self, text: bytes | None) -> list[tuple[str, int, int, float]]:
         """Notices in a text: name, first word, end word, and the share of the template's shingles found."""
         ids = self._ids(notice_words(text or b""))
         spans: dict[str, list[tuple[int, int, float]]] = defaultdict(list)
-        for size in self.phrase_sizes:
+        for size, wanted in self.phrase_codes.items():
             codes, at = self._codes(ids, size)
-            for k in np.flatnonzero(np.isin(codes, self.phrase_codes)).tolist():
-                for name in self.phrases[int(codes[k])]:
+            for k in np.flatnonzero(np.isin(codes, wanted)).tolist():
+                for name in self.phrases[size, int(codes[k])]:
                     spans[name].append((int(at[k]), int(at[k]) + size, 1.0))
         codes, at = self._codes(ids, SHINGLE_WORDS)
         # Most texts share no shingle with any template, and the others with few.
