@@ -100,16 +100,16 @@ def likeness(a: str, b: str) -> float:
 
 
 def _ranges(docs: DataFrame) -> tuple[list[int], list[int | None]]:
-    """Where ranges of about equally many ``doc_id`` values begin, and the largest ``doc_id`` in each.
+    """Where ranges of about equally many ``place`` values begin, and the largest of each.
 
     One value per shuffle partition comes to the driver.
     """
     spark = docs.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     starts = sorted({int(x) for x in docs.agg(F.percentile_approx(
-        "doc_id", [k / n for k in range(1, n)] or [0.5], 10 * n)).first()[0] or []})
-    last = {r["range"]: r["last"] for r in docs.select("doc_id", _range_of("doc_id", starts).alias("range"))
-            .groupBy("range").agg(F.max("doc_id").alias("last")).collect()}
+        "place", [k / n for k in range(1, n)] or [0.5], 10 * n)).first()[0] or []})
+    last = {r["range"]: r["last"] for r in docs.select("place", _range_of("place", starts).alias("range"))
+            .groupBy("range").agg(F.max("place").alias("last")).collect()}
     return starts, [last.get(k) for k in range(len(starts) + 1)]
 
 
@@ -157,21 +157,23 @@ def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
     counts as empty, a missing ``doc_id`` as the smallest; among equal ones the
     text decides. A single document is its own next one.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    doc_id = F.col("doc_id").cast("long")
+    docs = docs.select(doc_id.alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                       F.coalesce(doc_id, F.lit(-2 ** 63)).alias("place"))
     starts, last = _ranges(docs)
     filled = [k for k, doc_id in enumerate(last) if doc_id is not None]
     # A range also gets the document just below it; the first range gets the largest of all.
     following = dict(zip(filled, [*filled[1:], filled[0]])) if filled else {}
-    own = _range_of("doc_id", starts)
+    own = _range_of("place", starts)
     ranges = docs.withColumn("range", own)
-    is_last = F.col("doc_id") == F.get(F.lit([x if x is not None else -1 for x in last]).cast("array<long>"), F.col("range"))
+    is_last = F.col("place") == F.get(F.lit([x if x is not None else -1 for x in last]).cast("array<long>"), F.col("range"))
     to = F.get(F.lit([following.get(k, 0) for k in range(len(last))]).cast("array<int>"), F.col("range"))
     placed = F.array(F.struct(F.col("range"), F.lit(False).alias("before")))
     both = F.array(F.struct(F.col("range"), F.lit(False).alias("before")), F.struct(to.alias("range"), F.lit(True).alias("before")))
-    rows = (ranges.withColumn("place", F.explode(F.when(is_last, both).otherwise(placed)))
-            .select("doc_id", "text", "place.before", "place.range"))
+    rows = (ranges.withColumn("to", F.explode(F.when(is_last, both).otherwise(placed)))
+            .select("doc_id", "text", "place", "to.before", "to.range"))
     # What comes just before a range's first document sorts first, even when it is the largest of all.
-    met = rows.repartition("range").sortWithinPartitions("range", F.desc("before"), "doc_id", "text")
+    met = rows.repartition("range").sortWithinPartitions("range", F.desc("before"), "place", "text")
     return met.select("doc_id", "text", "before").mapInArrow(_comparing, (
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double"))
