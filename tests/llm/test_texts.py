@@ -73,6 +73,23 @@ def test_near_duplicate_groups_of_odd_documents(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_a_text_with_very_many_copies_is_joined_by_several_tasks(spark):
+    docs = spark.range(30_000).select("id", F.when(F.col("id") % 10 > 0, "the same few words").otherwise(F.concat(F.lit("other "), "id")).alias("text"))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+             "spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "1k"}
+    earlier = {key: spark.conf.get(key) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        groups = simhash.near_duplicate_groups(docs.withColumnRenamed("id", "doc_id"), 3, 3)
+        assert len(groups.collect()) == 30_000
+        assert "skew=true" in groups._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def test_toxicity_is_learned_and_held_out_texts_are_told_apart(spark):
     rng, rows = random.Random(8), []
     for i in range(300):
@@ -92,6 +109,35 @@ def test_toxicity_is_learned_and_held_out_texts_are_told_apart(spark):
     assert {r.score < 0.5 for r in toxicity.score_toxicity(odd, untrained).collect()} == {True}
 
 
+def test_scores_sum_the_weights_of_character_ngrams():
+    def number(gram: str) -> int:
+        h = len(gram)
+        for c in gram:
+            h = h * 0x01000193 % 2 ** 32 ^ ord(c)
+        return h * 0x9E3779B1 % 2 ** 32 >> 32 - toxicity.HASH_BITS
+
+    weights = np.random.default_rng(1).normal(size=1 << toxicity.HASH_BITS)
+    scorer = toxicity.Scorer(toxicity.ToxicityModel(np.arange(1 << toxicity.HASH_BITS), weights, -0.3))
+    for text in ("", "a", "Ça va, ÇA VA ?", "Привет мир привет", "日本語 😀😀😀", "one two two three"):
+        words = {f" {w} " for w in text.lower().split()}
+        grams = [w[i:i + n] for w in words for n in toxicity.SIZES for i in range(len(w) - n + 1)]
+        odds = -0.3 + sum(weights[number(g)] for g in grams)
+        assert np.isclose(scorer.score(text), 1 / (1 + np.exp(-odds)))
+    assert scorer.score("ÉTÉ") == scorer.score("été")
+
+
+def test_toxicity_is_learned_in_other_scripts(spark):
+    rng = random.Random(3)
+    words = ["река", "камень", "зима", "сад", "птица", "лодка", "дорога", "лампа", "город", "бумага"]
+    rows = [(i, " ".join([*rng.choices(words, k=12), *(["ЖУБЛЯК" if i % 4 else "жубляк"] if i % 2 else [])]), "ru", "s", 0) for i in range(160)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    model = toxicity.train_toxicity(docs, docs.where("doc_id < 100").select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    assert all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in toxicity.score_toxicity(docs, model).collect())
+    assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
+    only_toxic = toxicity.train_toxicity(docs, docs.select("doc_id", F.lit(1).alias("toxic")))
+    assert {r.score > 0.5 for r in toxicity.score_toxicity(docs, only_toxic).collect()} == {True}
+
+
 def test_counts_of_a_text():
     def repeated(words):
         runs = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
@@ -170,6 +216,25 @@ def test_secrets_match_plain_regular_expressions(spark):
     assert masked[0] == "token = '[secret]' and [secret]" and masked[3] == SECRETS[3] and masked[20] is None
 
 
+def test_owners_and_repositories_of_a_secret_match_plain_counts(spark):
+    # The credentials are made up for this test.
+    rng, rows = random.Random(7), []
+    for i in range(120):
+        values = [f"value-{rng.choice([0, 0, 0, 1, 2, i])}-made-up" for _ in range(rng.randrange(3))]
+        rows.append((i, " and ".join(f"password={v}" for v in values), rng.choice(["en", "fr", None]), rng.choice(["a", "b", "c", "d", None]), 0))
+    owners, repositories = {}, {}
+    for _, text, lang, source, _ in rows:
+        for value in re.findall(r"password=(\S+)", text):
+            owners.setdefault(value, set()).update({source} - {None})
+            repositories.setdefault(value, set()).add("/".join(filter(None, [source, lang])))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    spans = secret_scan.find_secrets(docs, *holders()).select(F.explode("spans").alias("s")).select("s.*").where("kind = 0").collect()
+    assert {(r.value, r.owners, r.repositories, r.live) for r in spans} == {
+        (v, len(o), len(repositories[v]), len(o) < secret_scan.EXAMPLE_OWNERS) for v, o in owners.items()}
+    assert secret_scan.find_secrets(docs.limit(0), *holders()).count() == 0
+    assert secret_scan.mask_secrets(docs.limit(0), *holders()).count() == 0
+
+
 def test_secrets_are_masked_by_each_rows_own_text(spark):
     # The credentials are made up for this test.
     texts = ["token = 'abcd1234efgh'", "a longer start, then password=zyxw9876vuts and more", "nothing to hide in this text at all", None]
@@ -184,8 +249,34 @@ def test_license_notices_are_found_whole_and_slightly_changed(spark):
     texts = [sentences(1, 40) + "\n" + long + "\n" + sentences(2, 40), long.replace("documentation", "manual"), sentences(3),
              "Released under the MIT License.", " ".join(long.split()[:12]), None, ""]
     docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts)], SCHEMA)
-    found = {(r.doc_id, r.license) for r in license_scan.find_notices(clashing(docs)).collect()}
-    assert found == {(0, "MIT permission"), (1, "MIT permission"), (3, "MIT")} or found == {(0, "MIT permission"), (3, "MIT")}
+    found = {(r.doc_id, r.license): r.share for r in license_scan.find_notices(clashing(docs)).collect()}
+    assert set(found) == {(0, "MIT permission"), (1, "MIT permission"), (3, "MIT")}
+    runs = lambda text: {tuple(w[i:i + 5]) for w in [re.findall("[a-z]+", text.lower())] for i in range(len(w) - 4)}
+    assert found[1, "MIT permission"] == len(runs(long) & runs(texts[1])) / len(runs(long)) < 1
+    assert license_scan.find_notices(docs.limit(0)).count() == 0
+
+
+def test_license_templates_may_hold_any_number_of_words():
+    long = " ".join(f"w{i}" for i in range(9000))
+    find = license_scan.NoticeFinder({"long": long, "short": "w1 w2 w3", **license_scan.NOTICES}).find
+    assert find(f"x {long} y".encode()) == [("short", 2, 5, 1.0), ("long", 1, 9001, 1.0)]
+    assert find(long[:len(long) // 2].encode()) == [("short", 1, 4, 1.0)]
+    assert license_scan.NoticeFinder({"one": "word"}).find(b"a word of five or more words") == [("one", 1, 2, 1.0)]
+
+
+def test_shares_of_random_templates_match_counting_runs():
+    rng = random.Random(9)
+    text = lambda n, words: " ".join(rng.choice(words) for _ in range(n))
+    for _ in range(40):
+        words = [f"w{i}" for i in range(rng.choice([3, 40]))]
+        template = text(rng.choice([5, 12, 30]), words)
+        own = template.split()
+        runs = {tuple(own[i:i + 5]) for i in range(len(own) - 4)}
+        cut = own[:rng.randrange(len(own) + 1)]
+        page = [*text(20, ["x", "y"]).split(), *cut, *text(20, ["x", "y"]).split()]
+        share = len(runs & {tuple(page[i:i + 5]) for i in range(len(page) - 4)}) / len(runs)
+        found = license_scan.NoticeFinder({"t": template}).find(" ".join(page).encode())
+        assert [hit[3] for hit in found] == ([share] if share >= 0.8 else [])
 
 
 def test_short_license_notices_are_found_in_their_customary_wordings():
@@ -219,6 +310,36 @@ def test_fingerprints_follow_edits(spark):
     assert syncmers.fingerprint_with_edits(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_missing_ids_come_before_all_others_in_the_fingerprint_order(spark):
+    texts = {None: ["zz " + sentences(5), sentences(6)], 1: [sentences(7)], -5: [sentences(8)], 9: [None]}
+    order = [t or "" for i in (9, 1, -5, None) for t in sorted(texts[i], key=str, reverse=True)]
+    for ids in ([9, 1, -5, None], [None]):
+        docs = spark.createDataFrame([(i, t, "en", "s", 0) for i in ids for t in texts[i]], SCHEMA)
+        own = order if len(ids) > 1 else order[-2:]
+        expected = sorted(hashlib.sha256((t[:len(t) - len(t) // 2] + after[:len(t) // 2]).encode()).hexdigest()
+                          for t, after in zip(own, [*own[1:], own[0]]))
+        assert sorted(r.edited_sha256 for r in syncmers.fingerprint_with_edits(docs).collect()) == expected
+
+
+def test_anchors_are_the_runs_whose_least_inner_run_is_at_an_end():
+    rng = random.Random(2)
+    for size in (16, 17, 40, 300):
+        text = bytes(rng.choices(b"abcd ", k=size))
+        inner = syncmers._mixed(syncmers._run_codes(np.frombuffer(text, dtype=np.uint8), syncmers.INNER)).tolist()
+        last = syncmers.RUN - syncmers.INNER
+        chosen = [i for i in range(size - syncmers.RUN + 1) if min(inner[i:i + last + 1]) in (inner[i], inner[i + last])]
+        assert syncmers.anchors(text)[1].tolist() == (chosen or [0])
+
+
+def test_likeness_is_the_share_of_common_anchors():
+    a, b = sentences(31, 5).encode(), sentences(32, 5).encode()
+    sets = [set(syncmers.anchors(t)[0].tolist()) for t in (a, a[:200] + b[200:])]
+    # Few enough anchors for every one to be kept.
+    assert all(len(s) < syncmers.ANCHORS for s in sets)
+    got = syncmers.likeness(*(syncmers.fingerprint(t) for t in (a, a[:200] + b[200:])))
+    assert np.isclose(got, 2 * len(sets[0] & sets[1]) / sum(map(len, sets)), atol=0.05)
+
+
 def test_anchors_do_not_depend_on_what_stands_around_them():
     passage = sentences(7).encode()
     hashes = set(syncmers.anchors(passage)[0].tolist())

@@ -119,10 +119,29 @@ def test_a_crossing_token_goes_where_the_rule_says():
     assert token_counts.count_by_section(sizes, ends)[1].tolist() == [1, 0, 0]
 
 
+def test_missing_ids_keep_a_row_for_every_text(spark):
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in ((None, "one two"), (None, None), (5, "three\nfour"), (None, "one two"))], SCHEMA)
+    ids = {t: library(BYTE).encode(t, add_special_tokens=False).ids for t in ("", "one two", "three\nfour")}
+    path = shared_folder(spark, "token-files")
+    token_files.write_token_files(docs, path, tokenizer(BYTE), end_id=2)
+    written = [(r.doc_id, r.ids) for r in token_files.read_token_files(spark, path).orderBy("start").collect()]
+    expected = [(i, np.array([*ids[t], 2], dtype="<u4").tobytes()) for i, t in ((None, ""), (None, "one two"), (None, "one two"), (5, "three\nfour"))]
+    assert sorted(written, key=str) == sorted(expected, key=str) and written[-1][0] == 5
+    pieces = packing.pack_documents(docs, tokenizer(BYTE), end_id=1, capacity=64).collect()
+    assert sorted((p.doc_id or 0, p.length) for p in pieces) == sorted((i or 0, len(x) // 4) for i, x in expected)
+    sections = token_counts.section_token_counts(docs, tokenizer(BYTE)).collect()
+    assert sum(r.n_tokens for r in sections) == sum(len(x) // 4 - 1 for _, x in expected)
+    assert token_counts.section_token_counts(docs.limit(0), tokenizer(BYTE)).count() == 0
+    words = word_encoding.encode_and_decode(docs, tokenizer(WORD)).collect()
+    decoded = {t: library(WORD).decode(library(WORD).encode(t, add_special_tokens=False).ids, skip_special_tokens=False) for t in ids}
+    assert sorted((r.doc_id or 0, r.decoded) for r in words) == [(0, ""), *[(0, decoded["one two"])] * 2, (5, decoded["three\nfour"])]
+
+
 def test_word_encoding_matches_the_library(spark):
     whole = library(WORD)
-    for docs, chunk_words in ((clashing(odd_documents(spark)), 20), (spark.createDataFrame([], SCHEMA), 20)):
-        rows = word_encoding.encode_and_decode(docs, tokenizer(WORD), chunk_words).collect()
+    odd = clashing(odd_documents(spark))
+    for docs, *limits in ((odd, 20), (odd, 1000, 30), (spark.createDataFrame([], SCHEMA), 20)):
+        rows = word_encoding.encode_and_decode(docs, tokenizer(WORD), *limits).collect()
         assert len(rows) == docs.count()
         for row in rows:
             ids = whole.encode(ODD_TEXTS[row.doc_id] or "", add_special_tokens=False).ids
