@@ -166,7 +166,7 @@ def near_links(fps: DataFrame, max_bits: int = 3) -> DataFrame:
         return fps.select(F.col("fp").alias("a"), F.col("fp").alias("b")).where(F.lit(False))
     # Each row becomes up to 196, so the few rows there are now are dealt to many tasks first.
     parts = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = fps.select("fp").distinct().repartition(parts, "fp").mapInArrow(_balls(max_bits), "block byte, key long, fp long")
+    keys = fps.select("fp").distinct().repartition(parts).mapInArrow(_balls(max_bits), "block byte, key long, fp long")
     met = keys.repartition("block", "key").sortWithinPartitions("block", "key")
     return met.mapInArrow(_linking(max_bits), "a long, b long").distinct()
 
