@@ -6,15 +6,20 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from thali import schema as S
 from thali.operators.fit import least_squares
-from thali.operators.profiling import profile_describe
+from thali.operators.dates import enrich_dates
+from thali.operators.profiling import profile_columns, profile_describe
 from thali.plans import analyses as A
 from thali.plans import eda as E
+from thali.plans.pipelines import clean_star_tables
+from thali.sources import csv
 from thali.sources.csv import read_csv, write_csv
+from thali.sources.star import load_star
 from thali.streaming.figures import stream_restaurant_orders
 
 
@@ -72,6 +77,61 @@ def test_csv_lines_and_headers_must_fit_the_schema(spark, scratch_dir):
             read_csv(spark, f"{scratch_dir}/{name}", schema).count()
 
 
+def test_csv_fields_may_hold_line_breaks(spark, scratch_dir, monkeypatch):
+    texts = ["a\nb", "a\rb", "a\r\nb", "\n", "\r", "\r\n", ' q"\n"q ', "", None, "plain", " sp ", "a,b", "\\", "'"]
+    schema = S.STAR_TABLES["dim_dish"]
+    table = spark.createDataFrame([(i, t, f"d{i}") for i, t in enumerate(texts)], schema).coalesce(1)
+    monkeypatch.setitem(csv.WRITE_OPTIONS, "maxRecordsPerFile", 5)
+    for number, line_sep in enumerate(("\n", "\r\n")):
+        path = os.path.join(scratch_dir, str(number))
+        write_csv(table, path, line_sep)
+        assert sorted(read_csv(spark, path, schema).collect()) == sorted(table.collect())
+        assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 3
+
+
+def test_a_bad_date_stops_the_job_in_any_mode(spark):
+    dates = spark.createDataFrame([(1, "2025-01-01"), (2, None), (3, "2025-02-30")], S.STAR_TABLES["dim_date"])
+    earlier = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            assert [r.order_date for r in enrich_dates(dates.where("date_id < 3")).collect()] == [dt.date(2025, 1, 1), None]
+            with pytest.raises(Exception):
+                enrich_dates(dates).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", earlier)
+
+
+def test_quartiles_of_a_long_column_are_exact(spark):
+    n = 60_000
+    table = spark.range(n, numPartitions=7).select((F.col("id") * 7919 % n).alias("even"), F.when(F.col("id") % 3 > 0, 5).otherwise(F.col("id")).alias("tied"),
+                                                   F.when(F.col("id") < 10, F.col("id") * 0.5).alias("few"), F.lit(None).cast("double").alias("none"))
+    values = table.toPandas()
+    rows = {r["column"]: r for r in profile_describe({"t": table}).collect()}
+    for name in ("even", "tied", "few"):
+        own = values[name].dropna().astype(float)
+        assert [rows[name][p] for p in ("p25", "p50", "p75")] == pytest.approx(np.percentile(own, [25, 50, 75]).tolist(), abs=1e-9)
+        assert (rows[name]["n"], rows[name]["min"], rows[name]["max"]) == (len(own), own.min(), own.max())
+        assert rows[name]["std"] == pytest.approx(own.std())
+    assert tuple(rows["none"])[2:] == (0, *[None] * 7)
+
+
+def test_columns_are_profiled_by_name_place_type_and_count(spark):
+    tables = {"a": spark.createDataFrame([(1, None), (None, None), (2, Decimal("1.00"))], "x long, `odd name` decimal(5,2)"),
+              "b": spark.createDataFrame([], "t string")}
+    assert [tuple(r) for r in profile_columns(tables).collect()] == [
+        ("a", "x", 0, "bigint", 2), ("a", "odd name", 1, "decimal(5,2)", 1), ("b", "t", 0, "string", 0)]
+
+
+def test_cleaned_tables_hold_what_was_read(spark, scratch_dir, sf001_dir):
+    raw = load_star(spark, sf001_dir).tables()
+    clean_star_tables(spark, sf001_dir, scratch_dir)
+    for name, table in raw.items():
+        written, expected = spark.read.parquet(os.path.join(scratch_dir, name)), enrich_dates(table) if name == "dim_date" else table
+        assert written.columns == expected.columns and written.count() == expected.count()
+        assert written.exceptAll(expected).count() == 0
+
+
 def test_the_first_arrival_decides_in_whatever_order_files_land(spark, scratch_dir):
     dates = spark.createDataFrame([(1, "2025-01-01")], S.STAR_TABLES["dim_date"])
     source = os.path.join(scratch_dir, "landing")

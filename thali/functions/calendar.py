@@ -9,9 +9,11 @@ DATE_FORMAT = "yyyy-MM-dd"
 
 
 def parse_date(text="order_date", fmt: str = DATE_FORMAT) -> Column:
-    """Parse a text date strictly: under ANSI mode an unparsable value stops the job."""
+    """Parse a text date strictly: an unparsable value stops the job, in ANSI mode or not."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.to_date(t, fmt)
+    parsed = F.to_date(t, fmt)
+    bad = F.raise_error(F.concat(F.lit("not a date: "), t)).cast("date")
+    return F.when(parsed.isNotNull() | t.isNull(), parsed).otherwise(bad)
 
 
 def month_name(d) -> Column:

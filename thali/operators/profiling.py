@@ -90,30 +90,59 @@ def _numeric(field: T.StructField) -> bool:
                                        T.FloatType, T.DoubleType))
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+# Sketched quantiles are off by at most one rank in so many.
+_ACCURACY = 10_000
+
+
+def _moments(df: DataFrame, names: list[str]) -> list[tuple]:
+    """Count, mean, deviation, least and greatest value of each column, and values that lie around its quartiles.
+
+    One pass over the table, one row to the driver.
+    """
+    around = [p + side * 3 / _ACCURACY for p in QUARTILES for side in (-1, 1)]
+    row = df.agg(*(F.struct(F.count(c), F.avg(c), F.stddev_samp(c), F.min(c), F.max(c), F.percentile_approx(c, around, _ACCURACY))
+                   .alias(f"s{k}") for k, c in enumerate(names))).first()
+    # Few values are cheaper to rank than to narrow down.
+    return [(*s[:5], s[5] if s[0] > _ACCURACY else [s[3], s[4]] * len(QUARTILES)) for s in row]
+
+
 def profile_describe(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of every numeric column.
 
-    All numeric columns of all tables are stacked into one long table keyed by
-    a small integer per (table, column), so one distributed ranking serves
-    every quartile and the shuffles move an integer key, not two strings. The
-    names are attached at the end from a lookup with one row per column.
+    Quartiles are exact. A sketch tells between which two values each one lies;
+    values below are only counted, and the few between are ranked, those of all
+    columns at once.
     """
-    longs, names = [], []
-    for name, df in tables.items():
-        cells = []
-        for f in df.schema.fields:
-            if _numeric(f):
-                cells.append(F.struct(F.lit(len(names)).alias("_g"), F.col(f"`{f.name}`").cast("double").alias("value")))
-                names.append((len(names), name, f.name))
-        if cells:
-            longs.append(df.select(F.inline(F.array(*cells))))
-    values = _union(longs)
-    moments = values.groupBy("_g").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    q = quantiles_from_ranked(rank_values(values, "value", ["_g"]), "value",
-                              [0.25, 0.5, 0.75], ["p25", "p50", "p75"], ["_g"]).drop("n")
-    # One row per numeric column of the schema: bounded by the schemas, not the data.
-    lookup = values.sparkSession.createDataFrame(names, "_g int, table string, column string")
-    return lookup.join(moments, "_g", "left").join(q, "_g", "left").select(
-        "table", "column", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", "std", "min", "p25", "p50", "p75", "max")
+    spark = next(iter(tables.values())).sparkSession
+    between, found, columns = [], [], []
+    for table, df in tables.items():
+        names = [f.name for f in df.schema.fields if _numeric(f)]
+        if not names:
+            continue
+        values = df.select(*(F.col(f"`{name}`").cast("double").alias(f"v{k}") for k, name in enumerate(names)))
+        ranges = []
+        for k, (n, mean, std, least, most, around) in enumerate(_moments(values, values.columns)):
+            columns.append((table, names[k], n, mean, std, least, most))
+            if n:
+                ranges += [(len(columns) - 1, q, f"v{k}", *around[2 * q:2 * q + 2]) for q in range(len(QUARTILES))]
+        if not ranges:
+            continue
+        below = values.agg(*(F.count_if(F.col(c) < low).alias(f"b{i}") for i, (*_, c, low, _) in enumerate(ranges))).first()
+        found += [(column, q, n) for (column, q, *_), n in zip(ranges, below)]
+        inside = F.filter(F.array(*(F.struct(F.lit(column).alias("column_no"), F.lit(q).alias("quartile"), F.when(
+            F.col(c).between(low, high), F.col(c)).alias("value")) for column, q, c, low, high in ranges)), lambda x: x["value"].isNotNull())
+        between.append(values.select(F.inline(inside)))
+    # One row per numeric column, or per quartile of one: bounded by the schemas, not the data.
+    lookup = spark.createDataFrame([(k, *c) for k, c in enumerate(columns)], (
+        "column_no int, table string, column string, n long, mean double, std double, min double, max double"))
+    if not between:
+        return lookup.select("table", "column", "n", "mean", "std", "min", *(F.lit(None).cast("double").alias(q) for q in ("p25", "p50", "p75")), "max")
+    starts = spark.createDataFrame(found, "column_no int, quartile int, below long")
+    ranked = rank_values(_union(between), "value", ["column_no", "quartile"]).drop("n")
+    placed = (ranked.join(F.broadcast(starts), ["column_no", "quartile"]).join(F.broadcast(lookup.select("column_no", "n")), "column_no")
+              .withColumn("before", F.col("before") + F.col("below")))
+    quartiles = [quantiles_from_ranked(placed.where(F.col("quartile") == q), "value", [p], [f"p{100 * p:.0f}"], ["column_no"]).drop("n")
+                 for q, p in enumerate(QUARTILES)]
+    return reduce(lambda a, b: a.join(b, "column_no", "left"), [lookup, *quartiles]).select(
+        "table", "column", "n", "mean", "std", "min", "p25", "p50", "p75", "max")

@@ -1,9 +1,11 @@
 """Headed CSV export and import of star tables that read back to equal values.
 
-Written fields are quoted only where needed (a delimiter, a quote, or an empty
-string), quotes are doubled inside quoted fields, and a NULL is an empty
+Written fields are quoted only where needed (a delimiter, a quote, a line break,
+or an empty string), quotes are doubled inside quoted fields, and a NULL is an empty
 unquoted field, so NULL and the empty string stay apart. Spaces are never
-trimmed. Timestamps carry microseconds and an explicit UTC offset.
+trimmed. Timestamps carry microseconds and an explicit UTC offset. As a field may
+hold line breaks, one task reads a whole file; tables are written in files of
+bounded length, so that many tasks can read them.
 """
 
 from __future__ import annotations
@@ -21,7 +23,10 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # parsed to it and then read as NULL, while a quoted empty field stays "".
 _NO_TEXT = "\u0000"
 
+ROWS_PER_FILE = 1_000_000
+
 WRITE_OPTIONS = {
+    "maxRecordsPerFile": ROWS_PER_FILE,
     "header": True, "sep": ",", "quote": '"', "escape": '"',
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
     "emptyValue": '""', "timestampFormat": TIMESTAMP_FORMAT, "encoding": "UTF-8",
@@ -31,7 +36,7 @@ READ_OPTIONS = {
     "header": True, "sep": ",", "quote": '"', "escape": '"',
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
     "nullValue": _NO_TEXT, "emptyValue": "", "timestampFormat": TIMESTAMP_FORMAT,
-    "mode": "FAILFAST", "encoding": "UTF-8",
+    "mode": "FAILFAST", "encoding": "UTF-8", "multiLine": True,
     # Parse every field even if few are read, and hold the header against the schema.
     "columnPruning": False, "enforceSchema": False,
 }
