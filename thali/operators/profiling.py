@@ -7,6 +7,7 @@ metadata rides along as literals and no data passes through the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thali.operators.quantiles import quantiles_from_ranked, rank_values
+from thali.operators.quantiles import rank_values
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -91,58 +92,71 @@ def _numeric(field: T.StructField) -> bool:
 
 
 QUARTILES = (0.25, 0.5, 0.75)
-# Sketched quantiles are off by at most one rank in so many.
-_ACCURACY = 10_000
+# Size of the sketches, whose quantiles are hardly ever off by more than AROUND of all ranks.
+_SKETCH = 2_000
+_AROUND = 0.004
 
 
-def _moments(df: DataFrame, names: list[str]) -> list[tuple]:
+def _moments(df: DataFrame) -> list[tuple]:
     """Count, mean, deviation, least and greatest value of each column, and values that lie around its quartiles.
 
-    One pass over the table, one row to the driver.
+    One row comes to the driver from each of two passes: sketches would keep the
+    sums out of compiled code.
     """
-    around = [p + side * 3 / _ACCURACY for p in QUARTILES for side in (-1, 1)]
-    row = df.agg(*(F.struct(F.count(c), F.avg(c), F.stddev_samp(c), F.min(c), F.max(c), F.percentile_approx(c, around, _ACCURACY))
-                   .alias(f"s{k}") for k, c in enumerate(names))).first()
-    # Few values are cheaper to rank than to narrow down.
-    return [(*s[:5], s[5] if s[0] > _ACCURACY else [s[3], s[4]] * len(QUARTILES)) for s in row]
+    around = F.array(*(F.lit(p + side * _AROUND) for p in QUARTILES for side in (-1, 1)))
+    sums = df.agg(*(F.struct(F.count(c), F.avg(c), F.stddev_samp(c), F.min(c), F.max(c)).alias(c) for c in df.columns)).first()
+    filled = [c for c, (n, *_) in zip(df.columns, sums) if n]
+    sketched = df.agg(*(F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(c, F.lit(_SKETCH)), around).alias(c) for c in filled)
+                      ).first().asDict() if filled else {}
+    return [(*own, sketched.get(c)) for c, own in zip(df.columns, sums)]
+
+
+def _quartiles(df: DataFrame, moments: list[tuple]) -> dict[tuple[str, float], float]:
+    """The exact quartiles of each column that has values, interpolated between the two nearest ranks."""
+    tried = [(c, p, *around[2 * q:2 * q + 2], least, most, (n - 1) * p)
+             for c, (n, _, _, least, most, around) in zip(df.columns, moments) for q, p in enumerate(QUARTILES) if n]
+    if not tried:
+        return {}
+    counts = df.agg(*(F.struct(F.count_if(F.col(c) < low), F.count_if(F.col(c) <= high)) for c, _, low, high, *_ in tried)).first()
+    known, ranges, below = {}, [], []
+    for (c, p, low, high, least, most, place), (under, up_to) in zip(tried, counts):
+        if not under <= place <= up_to - 1:  # the sketch was off
+            low, high, under = least, most, 0
+        if low == high:
+            known[c, p] = low
+        else:
+            ranges.append((f"{c}/{p}", c, p, low, high, place))
+            below.append(under)
+    if not ranges:
+        return known
+    inside = [F.col(c).between(low, high) for _, c, _, low, high, _ in ranges]
+    cells = F.array(*(F.struct(F.lit(r[0]).alias("range"), F.when(held, F.col(r[1])).alias("value")) for r, held in zip(ranges, inside)))
+    between = df.where(reduce(Column.__or__, inside)).select(F.inline(cells)).where("value is not null")
+    ranks = [(r[0], rank - under) for r, under in zip(ranges, below) for rank in {math.floor(r[5]), math.ceil(r[5])}]
+    wanted = F.broadcast(df.sparkSession.createDataFrame(ranks, "range string, rank long"))  # two rows a quartile at most
+    at = {(r["range"], r["rank"]): r["value"] for r in rank_values(between, "value", ["range"]).join(wanted, "range")
+          .where("before <= rank and rank < before + count").select("range", "rank", "value").collect()}
+    for (name, c, p, *_, place), under in zip(ranges, below):
+        low, high = at[name, math.floor(place) - under], at[name, math.ceil(place) - under]
+        known[c, p] = low + (high - low) * (place - math.floor(place))
+    return known
 
 
 def profile_describe(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of every numeric column.
 
     Quartiles are exact. A sketch tells between which two values each one lies;
-    values below are only counted, and the few between are ranked, those of all
-    columns at once.
+    values below are only counted, and the few between are ranked.
     """
-    spark = next(iter(tables.values())).sparkSession
-    between, found, columns = [], [], []
+    rows = []
     for table, df in tables.items():
         names = [f.name for f in df.schema.fields if _numeric(f)]
-        if not names:
-            continue
-        values = df.select(*(F.col(f"`{name}`").cast("double").alias(f"v{k}") for k, name in enumerate(names)))
-        ranges = []
-        for k, (n, mean, std, least, most, around) in enumerate(_moments(values, values.columns)):
-            columns.append((table, names[k], n, mean, std, least, most))
-            if n:
-                ranges += [(len(columns) - 1, q, f"v{k}", *around[2 * q:2 * q + 2]) for q in range(len(QUARTILES))]
-        if not ranges:
-            continue
-        below = values.agg(*(F.count_if(F.col(c) < low).alias(f"b{i}") for i, (*_, c, low, _) in enumerate(ranges))).first()
-        found += [(column, q, n) for (column, q, *_), n in zip(ranges, below)]
-        inside = F.filter(F.array(*(F.struct(F.lit(column).alias("column_no"), F.lit(q).alias("quartile"), F.when(
-            F.col(c).between(low, high), F.col(c)).alias("value")) for column, q, c, low, high in ranges)), lambda x: x["value"].isNotNull())
-        between.append(values.select(F.inline(inside)))
-    # One row per numeric column, or per quartile of one: bounded by the schemas, not the data.
-    lookup = spark.createDataFrame([(k, *c) for k, c in enumerate(columns)], (
-        "column_no int, table string, column string, n long, mean double, std double, min double, max double"))
-    if not between:
-        return lookup.select("table", "column", "n", "mean", "std", "min", *(F.lit(None).cast("double").alias(q) for q in ("p25", "p50", "p75")), "max")
-    starts = spark.createDataFrame(found, "column_no int, quartile int, below long")
-    ranked = rank_values(_union(between), "value", ["column_no", "quartile"]).drop("n")
-    placed = (ranked.join(F.broadcast(starts), ["column_no", "quartile"]).join(F.broadcast(lookup.select("column_no", "n")), "column_no")
-              .withColumn("before", F.col("before") + F.col("below")))
-    quartiles = [quantiles_from_ranked(placed.where(F.col("quartile") == q), "value", [p], [f"p{100 * p:.0f}"], ["column_no"]).drop("n")
-                 for q, p in enumerate(QUARTILES)]
-    return reduce(lambda a, b: a.join(b, "column_no", "left"), [lookup, *quartiles]).select(
-        "table", "column", "n", "mean", "std", "min", "p25", "p50", "p75", "max")
+        if names:
+            values = df.select(*(F.col(f"`{name}`").cast("double").alias(f"v{k}") for k, name in enumerate(names)))
+            moments = _moments(values)
+            quartiles = _quartiles(values, moments)
+            for c, name, (n, mean, std, least, most, _) in zip(values.columns, names, moments):
+                rows.append((table, name, n, mean, std, least, *(quartiles.get((c, p)) for p in QUARTILES), most))
+    # One row per numeric column: bounded by the schemas, not the data.
+    return next(iter(tables.values())).sparkSession.createDataFrame(rows, (
+        "table string, column string, n long, mean double, std double, min double, p25 double, p50 double, p75 double, max double"))
