@@ -22,7 +22,7 @@ def label_map(dim: DataFrame, key: str, name: str, label: str | None = None) ->
     key, grouping by the label is the same as grouping by the folded name.
     The label table has one row per folded name, so the join back to the
     dimension is many-to-one; a name shared by a very large chain is a skewed
-    key that adaptive execution splits.
+    key of a join between tables as small as the dimension.
     """
     label = label or name
     folded = dim.select(key, name, fold_label(name).alias("_fold"))
