@@ -78,3 +78,13 @@ def test_history_lookup_reads_only_the_days_of_the_batch(spark, scratch_dir):
     plan = fresh._jdf.queryExecution().toString()
     filters = plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
     assert all(day in filters for day in ("2025-01-02", "2025-01-03", "2025-01-10"))
+
+
+def test_checkpoint_holds_the_last_changes_not_whole_states(spark, scratch_dir, landing):
+    at = {name: os.path.join(scratch_dir, name) for name in ("prices", "kpi", "cp")}
+    for rows in [*BATCHES, *BATCHES]:
+        figures.stream_kpi_totals(spark, landing(rows), at["prices"], at["kpi"], at["cp"])
+    stored = [name for _, _, names in os.walk(os.path.join(at["cp"], "state")) for name in names]
+    assert any(name.endswith(".changelog") for name in stored)
+    assert not any(name.endswith(".sst") for name in stored)
+    assert len([name for name in os.listdir(os.path.join(at["cp"], "commits")) if name.isdigit()]) <= 3
