@@ -1,13 +1,13 @@
 """Reports on how landed order rows arrive: repeats, corrections and lateness.
 
-All of them shuffle the fact once by order_id: the version-level aggregate
-(order_id, ingested_at) and the order-level aggregate both run on partitions
-already clustered by order_id.
+The reports on versions shuffle the fact once by order_id and tell an order's
+figures from its rows in the order of arrival. Sorted rows take far less memory
+than hash tables of orders and versions, and can move to disk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thali.functions.rounding import round_ratio
@@ -16,16 +16,20 @@ from thali.operators.dates import date_lookup
 MICROS_PER_DAY = 86_400_000_000
 
 
-def versions(fact: DataFrame) -> DataFrame:
-    """One row per (order_id, ingested_at) with its number of copies.
+def landed_orders(fact: DataFrame) -> DataFrame:
+    """One row per order: its latest version, with how its rows arrived.
 
-    Rows equal in order_id and ingested_at are identical, so the other columns
-    are taken from any copy.
+    ``n_rows`` counts all its rows and ``n_versions`` those that aren't copies;
+    the ``first_`` columns are those of its first version. Rows equal in
+    order_id and ingested_at are copies.
     """
-    others = [c for c in fact.columns if c not in ("order_id", "ingested_at")]
-    return (fact.repartition("order_id")
-            .groupBy("order_id", "ingested_at")
-            .agg(F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in others]))
+    arrival = Window.partitionBy("order_id").orderBy("ingested_at")  # an order has a handful of rows
+    so_far = arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (fact.withColumns({
+        "n_rows": F.row_number().over(arrival), "n_versions": F.dense_rank().over(arrival),
+        **{f"first_{c}": F.first(c).over(so_far) for c in ("ingested_at", "rating", "rating_count")},
+        "has_next": F.lead(F.lit(True)).over(arrival)})
+        .where("has_next is null").drop("has_next"))
 
 
 def order_id_value_counts(fact: DataFrame) -> DataFrame:
@@ -45,10 +49,8 @@ def head_rows(fact: DataFrame, n: int = 5) -> DataFrame:
 
 def order_dedup_report(fact: DataFrame) -> DataFrame:
     """One row: rows, exact repeats, orders, corrected orders and superseded versions."""
-    per_order = versions(fact).groupBy("order_id").agg(
-        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("n_versions"))
-    t = per_order.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("n_rows"),
+    t = landed_orders(fact).agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
         F.coalesce(F.sum("n_versions"), F.lit(0)).alias("_distinct"),
         F.count(F.lit(1)).alias("n_orders"),
         F.count_if(F.col("n_versions") > 1).alias("n_corrected_orders"))
@@ -59,26 +61,17 @@ def order_dedup_report(fact: DataFrame) -> DataFrame:
 
 def corrections_audit(fact: DataFrame) -> DataFrame:
     """First and final version of every order that was corrected after landing."""
-    v = versions(fact)
-    return (v.groupBy("order_id").agg(
-        F.min("ingested_at").alias("first_ingested_at"), F.max("ingested_at").alias("last_ingested_at"),
-        F.count(F.lit(1)).alias("n_versions"),
-        F.min_by("rating", "ingested_at").alias("first_rating"),
-        F.max_by("rating", "ingested_at").alias("last_rating"),
-        F.min_by("rating_count", "ingested_at").alias("first_rating_count"),
-        F.max_by("rating_count", "ingested_at").alias("last_rating_count"))
-        .where(F.col("n_versions") > 1))
+    return landed_orders(fact).where("n_versions > 1").select(
+        "order_id", "first_ingested_at", F.col("ingested_at").alias("last_ingested_at"), F.col("n_versions").cast("long").alias("n_versions"),
+        "first_rating", F.col("rating").alias("last_rating"), "first_rating_count", F.col("rating_count").alias("last_rating_count"))
 
 
 def late_arrival_report(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Orders by whole days from the start of the order day (UTC) to their first arrival."""
-    per_order = versions(fact).groupBy("order_id").agg(
-        F.min("ingested_at").alias("first_arrival"), F.count(F.lit(1)).alias("n_versions"),
-        F.sum("copies").alias("n_rows"), F.max_by("date_id", "ingested_at").alias("date_id"))
-    dated = per_order.where(F.col("date_id").isNotNull()).join(
+    dated = landed_orders(fact).where(F.col("date_id").isNotNull()).join(
         date_lookup(dim_date).select("date_id", "order_date"), "date_id")
     day_start = F.unix_date("order_date").cast("long") * F.lit(MICROS_PER_DAY)
-    lag = F.floor((F.unix_micros("first_arrival") - day_start) / F.lit(MICROS_PER_DAY)).cast("int")
+    lag = F.floor((F.unix_micros("first_ingested_at") - day_start) / F.lit(MICROS_PER_DAY)).cast("int")
     return dated.groupBy(lag.alias("lag_days")).agg(
         F.count(F.lit(1)).alias("n_orders"), F.count_if(F.col("n_versions") > 1).alias("n_corrected"),
         F.sum("n_rows").cast("long").alias("n_rows"))
@@ -90,9 +83,7 @@ def correction_rate_by_day(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     An order's day is that of its current version; exact repeats of a row are
     not corrections. Watches the quality of the landing feed over time.
     """
-    per_order = versions(fact).groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n_versions"), F.max_by("date_id", "ingested_at").alias("date_id"))
-    dated = per_order.where(F.col("date_id").isNotNull()).join(
+    dated = landed_orders(fact).where(F.col("date_id").isNotNull()).join(
         date_lookup(dim_date).select("date_id", "order_date"), "date_id")
     g = dated.groupBy("order_date").agg(F.count(F.lit(1)).alias("n_orders"),
                                         F.count_if(F.col("n_versions") > 1).alias("n_corrected"))
