@@ -7,7 +7,7 @@ import pytest
 from thali.plans import jobs
 
 
-@pytest.mark.parametrize("report", ["correction_rate_by_day", "late_arrival_report", "order_dedup_report"])
+@pytest.mark.parametrize("report", ["correction_rate_by_day", "late_arrival_report", "order_dedup_report", "corrections_audit"])
 def test_orders_are_sorted_not_hashed(spark, sf001_dir, report):
     plan = getattr(jobs, report)(spark, sf001_dir)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate(keys=[order_id" not in plan
