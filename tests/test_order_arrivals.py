@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from thali.operators.current import current_orders
 from thali.plans import jobs
+from thali.sources.star import load_star
 
 
 @pytest.mark.parametrize("report", ["correction_rate_by_day", "late_arrival_report", "order_dedup_report", "corrections_audit"])
@@ -12,3 +14,8 @@ def test_orders_are_sorted_not_hashed(spark, sf001_dir, report):
     plan = getattr(jobs, report)(spark, sf001_dir)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate(keys=[order_id" not in plan
     assert "Sort [order_id" in plan
+
+
+def test_current_orders_are_sorted_not_hashed(spark, sf001_dir):
+    plan = current_orders(load_star(spark, sf001_dir).fact_orders)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Sort [order_id" in plan

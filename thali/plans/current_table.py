@@ -22,7 +22,7 @@ def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def upsert_current_orders(batch: DataFrame, table_path: str) -> None:
     """Merge ``batch`` into the current-orders table at ``table_path``; latest ``ingested_at`` wins."""
-    current_orders(batch.select(*S.FACT_ORDERS.fieldNames())).write.mode("append").parquet(table_path)
+    current_orders(batch.select(*S.FACT_ORDERS.fieldNames())).write.mode("append").option("compression", "zstd").parquet(table_path)
 
 
 def compact_current_table(spark: SparkSession, table_path: str, new_path: str) -> None:
