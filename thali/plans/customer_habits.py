@@ -139,13 +139,16 @@ def customer_order_streaks(orders: DataFrame, order_customers: DataFrame, dim_da
     the run reaches the last week in which anyone ordered. Weeks begin on Monday.
     """
     monday = F.trunc("order_date", "week")
-    weeks = customer_orders(orders, order_customers, dim_date).select("customer_id", monday.alias("week")).distinct()
-    # Within a run, weeks and their numbers grow alike, so their difference stays the same.
-    number = F.row_number().over(Window.partitionBy("customer_id").orderBy("week"))  # a row a week
-    runs = weeks.withColumn("run", F.date_sub("week", 7 * number)).groupBy("customer_id", "run").agg(
-        F.count(F.lit(1)).alias("streak_weeks"), F.max("week").alias("last_week"), F.min("week").alias("first_week"))
+    placed = customer_orders(orders, order_customers, dim_date).select("customer_id", monday.alias("week"))
+    by_week = Window.partitionBy("customer_id").orderBy("week")
+    # One sort tells further orders of a week and where runs begin, so no hash table of weeks or runs is needed.
+    weeks = placed.withColumn("earlier", F.lag("week").over(by_week)).where("not week <=> earlier")
+    begins = F.when(F.col("earlier").isNull() | (F.datediff("week", "earlier") > 7), F.col("week"))
+    first = F.last(begins, ignorenulls=True).over(by_week.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = weeks.select("customer_id", F.col("week").alias("last_week"), first.alias("first_week")).withColumn(
+        "streak_weeks", F.expr("datediff(last_week, first_week) div 7 + 1"))  # up to each week
     best = shared_table(runs.groupBy("customer_id").agg(
-        F.max(F.struct("streak_weeks", "last_week", "first_week")).alias("best"), F.sum("streak_weeks").alias("active_weeks"),
+        F.max(F.struct("streak_weeks", "last_week", "first_week")).alias("best"), F.count(F.lit(1)).alias("active_weeks"),
         F.max("last_week").alias("latest_week")), "streaks")
     newest = F.broadcast(best.agg(F.max("latest_week").alias("latest")))  # one row
     return best.crossJoin(newest).select("customer_id", "active_weeks", "best.streak_weeks", "best.first_week", "best.last_week",
