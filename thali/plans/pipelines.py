@@ -28,7 +28,7 @@ from thali.sources.star import Star, load_star
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
 def _row_counts(spark: SparkSession, paths: Mapping[str, str], label: str, reader=None) -> DataFrame:
