@@ -36,7 +36,7 @@ def _replace_days(rows: DataFrame, days: list[dt.date | None], path: str) -> Non
     """
     marks = rows.sparkSession.createDataFrame([(day,) for day in days], "order_date date")
     (rows.unionByName(marks, allowMissingColumns=True).hint("rebalance", "order_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(path))
+     .write.mode("overwrite").option("compression", "zstd").option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(path))
 
 
 def _read_days(spark: SparkSession, path: str, schema: str, filled: str) -> DataFrame:
