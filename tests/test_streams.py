@@ -88,3 +88,12 @@ def test_checkpoint_holds_the_last_changes_not_whole_states(spark, scratch_dir,
     assert any(name.endswith(".changelog") for name in stored)
     assert not any(name.endswith(".sst") for name in stored)
     assert len([name for name in os.listdir(os.path.join(at["cp"], "commits")) if name.isdigit()]) <= 3
+
+
+def test_a_day_of_a_batch_is_one_file_however_many_tasks_write_it(spark, scratch_dir):
+    history = os.path.join(scratch_dir, "history")
+    rows = [order(number, number % 2, "5.00") for number in range(200)]
+    append_batch(spark, spark.createDataFrame(rows, S.FACT_ORDERS).repartition(8), 0, history)
+    append_batch(spark, spark.createDataFrame([*rows, order(900, 0, "5.00"), order(901, 0, "5.00")], S.FACT_ORDERS).repartition(8), 1, history)
+    files = [name for _, _, names in os.walk(history) for name in names if name.endswith(".parquet")]
+    assert len(files) == 3
