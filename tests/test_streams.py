@@ -97,3 +97,18 @@ def test_a_day_of_a_batch_is_one_file_however_many_tasks_write_it(spark, scratch
     append_batch(spark, spark.createDataFrame([*rows, order(900, 0, "5.00"), order(901, 0, "5.00")], S.FACT_ORDERS).repartition(8), 1, history)
     files = [name for _, _, names in os.walk(history) for name in names if name.endswith(".parquet")]
     assert len(files) == 3
+
+
+def test_earlier_versions_are_looked_up_without_shuffling_them(spark, scratch_dir, landing, monkeypatch):
+    plans, find = [], figures.stored_changes
+
+    def watched(*given):
+        changes = find(*given)
+        plans.append(changes._jdf.queryExecution().executedPlan().toString())
+        return changes
+
+    monkeypatch.setattr(figures, "stored_changes", watched)
+    dates = spark.createDataFrame([(1, "2025-01-01")], S.DIM_DATE)
+    for rows in BATCHES[:2]:
+        figures.stream_restaurant_orders(spark, landing(rows), dates, os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "cp"))
+    assert len(plans) == 2 and all("Bucketed: true" in plan and "StateStore" not in plan for plan in plans)
