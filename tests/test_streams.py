@@ -99,7 +99,8 @@ def test_a_day_of_a_batch_is_one_file_however_many_tasks_write_it(spark, scratch
     assert len(files) == 3
 
 
-def test_earlier_versions_are_looked_up_without_shuffling_them(spark, scratch_dir, landing, monkeypatch):
+@pytest.mark.parametrize("daily", [False, True])
+def test_earlier_versions_are_looked_up_without_shuffling_them(spark, scratch_dir, landing, monkeypatch, daily):
     plans, find = [], figures.stored_changes
 
     def watched(*given):
@@ -109,6 +110,8 @@ def test_earlier_versions_are_looked_up_without_shuffling_them(spark, scratch_di
 
     monkeypatch.setattr(figures, "stored_changes", watched)
     dates = spark.createDataFrame([(1, "2025-01-01")], S.DIM_DATE)
+    at = [os.path.join(scratch_dir, name) for name in (["totals", "daily", "cp"] if daily else ["state", "cp"])]
+    run = figures.stream_daily_sales if daily else figures.stream_restaurant_orders
     for rows in BATCHES[:2]:
-        figures.stream_restaurant_orders(spark, landing(rows), dates, os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "cp"))
+        run(spark, landing(rows), dates, *at)
     assert len(plans) == 2 and all("Bucketed: true" in plan and "StateStore" not in plan for plan in plans)
