@@ -21,6 +21,18 @@ def customer_orders(orders: DataFrame, order_customers: DataFrame, dim_date: Dat
     return orders.join(buyers, "order_id").join(date_lookup(dim_date).select("date_id", "order_date"), "date_id")
 
 
+def spread_by_customer_day(placed: DataFrame) -> DataFrame:
+    """Rows of orders dealt over all shuffle partitions by ``customer_id`` and ``order_date``.
+
+    Nearly every row is a group of its own when orders are counted per customer,
+    so a hash table is as large as its task's input. All partitions are used, as
+    joined ones would make few and large tasks, and a very busy customer's days
+    go to many tasks.
+    """
+    parts = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartition(parts, "customer_id", "order_date")
+
+
 def customer_cohort_retention(orders: DataFrame, order_customers: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Per month of first order and each month since: customers who ordered, their share, orders and revenue.
 
@@ -55,7 +67,8 @@ def category_repeat_customers(orders: DataFrame, order_customers: DataFrame, dim
     placed = materialize(customer_orders(orders, order_customers, dim_date)
                          .select("customer_id", "order_date", "order_id", "food_id"))
     dishes = dim_dish.where("category is not null").select(F.col("dish_id").alias("food_id"), "category")
-    per_customer = placed.join(dishes, "food_id").groupBy("category", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    bought = spread_by_customer_day(placed.join(dishes, "food_id").select("category", "customer_id", "order_date"))
+    per_customer = bought.groupBy("category", "customer_id").agg(F.count(F.lit(1)).alias("n"))
     totals = per_customer.groupBy("category").agg(
         F.sum("n").alias("total_orders"), F.count(F.lit(1)).alias("n_customers"), F.count_if(F.col("n") >= 2).alias("n_repeat_customers"))
     first = placed.groupBy("customer_id").agg(F.min(F.struct("order_date", "order_id", "food_id")).alias("first"))
