@@ -18,7 +18,7 @@ def test_a_busy_customer_goes_to_many_tasks(spark):
     assert sum(r["count"] for r in tasks) == 400
 
 
-@pytest.mark.parametrize("report", ["category_repeat_customers"])
+@pytest.mark.parametrize("report", ["category_repeat_customers", "customer_return_curve"])
 def test_small_partitions_are_not_joined(spark, sf001_dir, report, monkeypatch):
     plans = []
     write = type(spark.range(0)).write

@@ -14,7 +14,7 @@ from thali.operators.earlier import with_earlier_value
 from thali.operators.labels import city_labels
 from thali.operators.persist import shared_table
 from thali.operators.quantiles import rank_values
-from thali.plans.customers import customer_orders
+from thali.plans.customers import customer_orders, spread_by_customer_day
 from thali.schema import MONEY
 
 
@@ -48,7 +48,8 @@ def customer_return_curve(orders: DataFrame, order_customers: DataFrame, dim_dat
     A customer who hasn't come back counts as waiting for as long as is known,
     and then leaves the count without having returned.
     """
-    daily = (customer_orders(orders, order_customers, dim_date).groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("n")))
+    placed = customer_orders(orders, order_customers, dim_date).select("customer_id", "order_date")
+    daily = spread_by_customer_day(placed).groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
     days = daily.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("order_date", "n"))).alias("days"))
     first, second = F.get("days", F.lit(0)), F.get("days", F.lit(1))
     known = shared_table(days.select(first["order_date"].alias("first"), F.when(first["n"] > 1, 0).otherwise(
