@@ -15,7 +15,7 @@ from thali.functions.rounding import percent, ratio_key, round_ratio_half_even
 from thali.operators.dates import date_lookup
 from thali.operators.persist import materialize
 from thali.operators.quantiles import box_stats, descending_rank, exact_quantiles, upper_fence
-from thali.operators.sales import mean, sales_through, top_k
+from thali.operators.sales import mean, measures_by, sales_through, top_k
 from thali.schema import MONEY
 
 
@@ -101,7 +101,7 @@ def weekend_sales(orders: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def weekday_order_share(orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Weekday and weekend order counts and the weekday share as a whole percentage (halves to even)."""
-    per_date = orders.where(F.col("date_id").isNotNull()).groupBy("date_id").agg(F.count(F.lit(1)).alias("n"))
+    per_date = measures_by(orders.where(F.col("date_id").isNotNull()), ["date_id"]).select("date_id", F.col("n_orders").alias("n"))
     joined = per_date.join(date_lookup(dim_date), "date_id")
     counts = joined.agg(
         F.coalesce(F.sum(F.when(~F.col("is_weekend"), F.col("n"))), F.lit(0)).cast("long").alias("weekday_orders"),
@@ -136,7 +136,7 @@ def price_counts(orders: DataFrame) -> DataFrame:
     of them read the orders once. Prices are money with two decimals, so the
     distinct values stay far fewer than the orders.
     """
-    return materialize(orders.groupBy("price").agg(F.count(F.lit(1)).alias("_w")))
+    return materialize(measures_by(orders, ["price"]).select("price", F.col("n_orders").alias("_w")))
 
 
 def order_value_distribution(orders: DataFrame, whis: float = 1.5) -> DataFrame:

@@ -19,6 +19,7 @@ from thali import schema as S
 from thali.operators.current import current_orders
 from thali.operators.dates import enrich_dates
 from thali.operators.profiling import table_quality
+from thali.operators.sales import measures_by
 from thali.plans.markets import sales_mart
 from thali.operators.quality import quarantine_reason, split_valid
 from thali.plans import eda as E
@@ -100,21 +101,42 @@ EDA_REPORTS: dict[str, Callable[[DataFrame, Star], DataFrame]] = {
     "price_rating_correlation": lambda o, s: E.price_rating_correlation(o),
 }
 
+_PRICE, _DISH, _DATE, _PLACE, _RESTAURANT = ("price",), ("food_id",), ("date_id",), ("location_id",), ("restaurant_id",)
+# Reports that only need measures by these columns; those with equal columns share one pass over the orders.
+SUMMED_BY: dict[str, tuple[str, ...]] = {
+    "order_value_distribution": _PRICE, "iqr_outlier_summary": _PRICE,
+    "dish_sales_top": _DISH, "category_sales_top": _DISH,
+    "monthly_sales": _DATE, "weekend_sales": _DATE, "weekday_order_share": _DATE,
+    "city_sales_top_revenue": _PLACE, "city_sales_top_aov": _PLACE,
+    "q04_top_restaurants": _RESTAURANT, "q05_high_rating_low_volume": _RESTAURANT, "q06_restaurant_quadrants": _RESTAURANT,
+    "q07_monthly_growth": _DATE, "q08_day_of_week": _DATE, "q09_weekend_comparison": _DATE,
+    "q10_state_ranking": _PLACE, "q11_top_cities": _PLACE,
+}
+
 
 def run_report_batch(spark: SparkSession, star_dir: str, out_dir: str,
                      reports: Mapping[str, Callable[[DataFrame, Star], DataFrame]]) -> DataFrame:
     """Reduce to current orders once, then write every report to ``<out_dir>/<name>``.
 
+    Measures that several reports need are written once and read by each of them.
     Returns one row per report with the rows written, counted on the written tables.
     """
     star = load_star(spark, star_dir)
     current_path = os.path.join(out_dir, "_current_orders")
     _write(current_orders(star.fact_orders), current_path)
     orders = spark.read.schema(S.FACT_ORDERS).parquet(current_path)
-    paths = {}
+    sources, paths = {None: orders}, {}
     for name, build in reports.items():
+        keys = SUMMED_BY.get(name)
+        if keys not in sources:
+            sums = measures_by(orders, keys)
+            if keys == _PRICE:  # only counted, never summed
+                sums = sums.select(*keys, "n_orders")
+            sums_path = os.path.join(out_dir, "_orders_by_" + "_".join(keys))
+            _write(sums, sums_path)
+            sources[keys] = spark.read.schema(sums.schema).parquet(sums_path)
         paths[name] = os.path.join(out_dir, name)
-        _write(build(orders, star), paths[name])
+        _write(build(sources[keys], star), paths[name])
     return _row_counts(spark, paths, "report")
 
 
